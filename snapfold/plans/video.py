@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
@@ -312,7 +313,7 @@ def history_rows(spark: SparkSession, tables_dir: str, rules: TitleRules = DEFAU
 
 def write_history(history: DataFrame, path: str) -> None:
     """Replace the history partitions of the runs present in ``history``."""
-    overwrite_partitions(history.repartition("run_date", "title"), path, ["run_date"])
+    overwrite_partitions(history, path, ["run_date"])
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
@@ -326,20 +327,31 @@ def cumulative_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_history(spark, path)
 
 
+def read_run(spark: SparkSession, history_path: str, run_date: _dt.date) -> DataFrame:
+    """One run's stored rows, read from its partition folder alone.
+
+    Opening the single ``run_date=`` folder skips listing every partition of
+    a long history.  A run never stored gives an empty table.
+    """
+    body = StructType([f for f in HISTORY.fields if f.name != "run_date"])
+    folder = f"{history_path.rstrip('/')}/run_date={run_date.isoformat()}"
+    try:
+        rows = spark.read.schema(body).parquet(folder)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        return spark.createDataFrame([], HISTORY)
+    return rows.withColumn("run_date", F.lit(run_date).cast("date")).select(*HISTORY_COLUMNS)
+
+
 def previous_live_rows(spark: SparkSession, history_path: str, prior_date: _dt.date) -> DataFrame:
-    """Live rows of the run at ``prior_date``, read by their extraction date.
+    """Live rows of the run at ``prior_date``, selected by their extraction date.
 
-    Live rows of a run carry the run's own date as ``extraction_date``, so the
-    ``run_date`` filter prunes to one partition without changing the result.
+    Live rows of a run carry the run's own date as ``extraction_date``, so
+    only that run's partition needs reading.
     """
     d = F.lit(prior_date).cast("date")
-    try:
-        stored = read_history(spark, history_path)
-    except Exception as exc:  # an empty store has no files yet
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return spark.createDataFrame([], HISTORY)
-        raise
-    return stored.where((F.col("run_date") == d) & (F.col("extraction_date") == d))
+    return read_run(spark, history_path, prior_date).where(F.col("extraction_date") == d)
 
 
 def run_daily_merge(

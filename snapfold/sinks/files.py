@@ -32,6 +32,11 @@ CSV_READ_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
     "mode": "FAILFAST",
+    # An unquoted empty field is NULL and a quoted one ("") the empty string:
+    # the parser hands back nullValue only for unquoted empties, so nullValue
+    # is a character no field holds and emptyValue stays the empty string.
+    "nullValue": "\u0000",
+    "emptyValue": "",
 }
 
 
