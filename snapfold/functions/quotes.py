@@ -36,24 +36,38 @@ QUOTE_TIME_FORMAT = "MMM d, h:mm:ss a yyyy"
 
 
 def _div_pattern(css_class: str) -> str:
+    """First ``div`` with exactly this class; group 1 is ``'>'`` plus its inner HTML."""
     cls = re.escape(css_class).replace("\\ ", " ")
     return (
-        r"(?s)<div(?=[\s>])[^>]*?\sclass\s*=\s*(?:\"" + cls + r"\"|'" + cls + r"')[^>]*>.*?</div>"
+        r"(?s)<div(?=[\s>])[^>]*?\sclass\s*=\s*(?:\"" + cls + r"\"|'" + cls + r"')[^>]*(>.*?)</div>"
     )
 
 
+def element_match(html: Column, css_class: str) -> Column:
+    """One regular-expression pass over the page for the element.
+
+    ``''`` when the element is absent, else ``'>'`` followed by its inner
+    HTML; the leading ``'>'`` tells an absent element from an empty one.
+    """
+    return F.regexp_extract(html, _div_pattern(css_class), 1)
+
+
+def text_of_match(match: Column) -> Column:
+    """Element text from :func:`element_match`: inner tags dropped, entities resolved."""
+    inner = F.substring(match, 2, 1 << 30)
+    text = F.regexp_replace(inner, r"(?s)<[^>]*>", "")
+    for entity, char in HTML_ENTITIES:
+        text = F.replace(text, F.lit(entity), F.lit(char))
+    return F.when(match != "", text)
+
+
 def element_text(html: Column, css_class: str) -> Column:
     """Inner text of the first ``div`` whose class attribute is exactly ``css_class``.
 
     Inner tags are dropped and common entities resolved; no trimming.  NULL
     when the element is absent or ``html`` is NULL.
     """
-    whole = F.regexp_substr(html, F.lit(_div_pattern(css_class)))
-    inner = F.regexp_replace(F.regexp_replace(whole, r"(?s)^<div[^>]*>", ""), r"</div>$", "")
-    text = F.regexp_replace(inner, r"(?s)<[^>]*>", "")
-    for entity, char in HTML_ENTITIES:
-        text = F.replace(text, F.lit(entity), F.lit(char))
-    return text
+    return text_of_match(element_match(html, css_class))
 
 
 def price_text(html: Column) -> Column:

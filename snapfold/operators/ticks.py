@@ -72,10 +72,27 @@ def weekday_hours(ts: Column, first_hour: int, last_hour: int) -> Column:
 
 
 def parsed_fields(pages: DataFrame) -> DataFrame:
-    """Add ``price_text, time_text, value, quote_time`` to quote pages."""
+    """Add ``price_text, time_text, value, quote_time`` to quote pages.
+
+    The two page scans run inside a generator, which filters are never pushed
+    below: a later ``where`` on the parsed columns then reuses one scan per
+    page instead of re-running the regular expressions inside the filter.
+    """
+    scanned = pages.select(
+        "*",
+        F.inline(
+            F.array(
+                F.struct(
+                    Q.element_match(F.col("html"), Q.PRICE_CLASS).alias("_price_match"),
+                    Q.element_match(F.col("html"), Q.TIME_CLASS).alias("_time_match"),
+                )
+            )
+        ),
+    )
     return (
-        pages.withColumn("price_text", Q.price_text(F.col("html")))
-        .withColumn("time_text", Q.time_text(F.col("html")))
+        scanned.withColumn("price_text", Q.text_of_match(F.col("_price_match")))
+        .withColumn("time_text", Q.text_of_match(F.col("_time_match")))
+        .drop("_price_match", "_time_match")
         .withColumn("value", parse_grouped_number(F.col("price_text")))
         .withColumn("quote_time", Q.quote_time(F.col("time_text"), F.col("fetched_at")))
     )

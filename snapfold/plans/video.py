@@ -41,7 +41,14 @@ def deduped(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _dates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return H.snapshot_dates(staging(spark, tables_dir))
+    """Snapshot dates numbered in order, from the small table of winning captures.
+
+    Every winning capture holds at least one row, so its file's date is a
+    staging date; this avoids scanning the rows themselves.
+    """
+    winners = S.winning_captures(video_snapshots(spark, tables_dir))
+    days = winners.select(date_from_file_name(F.col("file_name")).alias("extraction_date"))
+    return H.snapshot_dates(days)
 
 
 class EmptySnapshotError(ValueError):
@@ -61,30 +68,46 @@ def require_loaded_dates(expected_dates: DataFrame, loaded: DataFrame) -> None:
 # --------------------------------------------------------------------------
 
 
-def load_staging(staging_rows: DataFrame, staging_path: str) -> DataFrame:
-    """Replace each loaded date's staging partition; returns rows loaded per date."""
-    counts = S.rows_per_date(staging_rows).cache()
+def winning_load_report(snapshots: DataFrame) -> DataFrame:
+    """Rows each date's load will bring, from the small table of captures.
+
+    ``extraction_date, file_name, captured_at, rows``: one row per file with
+    an accepted capture.  Computed before anything is written, so an empty
+    load can be refused up front.
+    """
+    caps = S.captures(snapshots).where("accepted")
+    winners = caps.groupBy("file_name").agg(F.max("captured_at").alias("captured_at"))
+    return caps.join(winners, ["file_name", "captured_at"]).select(
+        date_from_file_name(F.col("file_name")).alias("extraction_date"), "file_name", "captured_at", "rows"
+    )
+
+
+def load_snapshot_staging(spark: SparkSession, tables_dir: str) -> str:
+    """Load every file's winning in-window capture into a date-partitioned staging table.
+
+    The rows-per-date report is written next to the staging table; a date
+    whose winning capture has no rows stops the load before any write.
+    Returns the staging table's folder.
+    """
+    snaps = video_snapshots(spark, tables_dir)
+    base = new_work_dir(spark, "staging")
+    report = winning_load_report(snaps).where(F.col("extraction_date").isNotNull()).cache()
     try:
-        if counts.where(F.col("rows") == 0).limit(1).count():
-            raise EmptySnapshotError("a snapshot date has no rows")
-        overwrite_partitions(staging_rows, staging_path, ["extraction_date"])
-        return counts
+        empty = [r["extraction_date"] for r in report.where(F.col("rows") == 0).limit(5).collect()]
+        if empty:
+            raise EmptySnapshotError(f"snapshot dates with no rows: {empty}")
+        report.groupBy("extraction_date").agg(F.sum("rows").alias("rows")).write.mode("overwrite").parquet(
+            f"{base}/rows_loaded"
+        )
+        overwrite_partitions(S.staging_rows(snaps), f"{base}/staging", ["extraction_date"])
     finally:
-        counts.unpersist()
+        report.unpersist()
+    return f"{base}/staging"
 
 
 def snapshot_csv_to_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load every file's winning in-window capture into a date-partitioned staging table."""
-    snaps = video_snapshots(spark, tables_dir)
-    rows = S.staging_rows(snaps)
-    accepted_dates = (
-        S.winning_captures(snaps)
-        .select(date_from_file_name(F.col("file_name")).alias("extraction_date"))
-        .where(F.col("extraction_date").isNotNull())
-    )
-    require_loaded_dates(accepted_dates, rows)
-    path = new_work_dir(spark, "staging")
-    overwrite_partitions(rows, path, ["extraction_date"])
+    """The staging table after loading every snapshot file, read back."""
+    path = load_snapshot_staging(spark, tables_dir)
     return spark.read.schema(STAGING).parquet(path).select(*STAGING_COLUMNS)
 
 
@@ -381,14 +404,17 @@ def cumulative_daily_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     would.  Returns the rows of that run.
     """
     d = deduped(spark, tables_dir)
-    dates = _date_list(_dates(spark, tables_dir))
+    numbered = _dates(spark, tables_dir)
+    dates = _date_list(numbered)
     if not dates:
         return spark.createDataFrame([], HISTORY)
     path = new_work_dir(spark, "history-daily")
     last = dates[-1]
-    earlier = d.where(F.col("extraction_date") < F.lit(last).cast("date"))
+    before_last = F.col("extraction_date") < F.lit(last).cast("date")
+    earlier = d.where(before_last)
     if len(dates) > 1:
-        write_history(H.fold_history(earlier), path)
+        earlier_dates = H.snapshot_dates(numbered.where(before_last).select("extraction_date"))
+        write_history(H.fold_history(earlier, dates=earlier_dates), path)
     prior = dates[-2] if len(dates) > 1 else last - _dt.timedelta(days=1)
     run_daily_merge(spark, d, path, last, prior)
     return read_history(spark, path).where(F.col("run_date") == F.lit(last).cast("date"))
@@ -621,3 +647,72 @@ def scan_snapshot_directory(spark: SparkSession, landing_path: str) -> DataFrame
         "view_count",
     )
 
+
+
+# --------------------------------------------------------------------------
+# Reads of stored tables
+# --------------------------------------------------------------------------
+
+
+def read_staging_date(spark: SparkSession, staging_path: str, day: _dt.date) -> DataFrame:
+    """One extraction date of a stored staging table; the date filter prunes to its partition."""
+    stored = spark.read.schema(STAGING).parquet(staging_path)
+    return stored.where(F.col("extraction_date") == F.lit(day).cast("date")).select(*STAGING_COLUMNS)
+
+
+def scan_table_for_date(spark: SparkSession, tables_dir: str, day: _dt.date | None = None) -> DataFrame:
+    """Load staging, then read back one date (the latest when none is given) by partition."""
+    path = load_snapshot_staging(spark, tables_dir)
+    if day is None:
+        day = _dates(spark, tables_dir).agg(F.max("extraction_date")).first()[0]
+    if day is None:
+        return spark.createDataFrame([], STAGING)
+    return read_staging_date(spark, path, day)
+
+
+def previous_snapshot_asof(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every run after the first, the previous run's live rows it merges with.
+
+    The previous run is the latest earlier snapshot date, skipping calendar
+    gaps; its rows are the live ones (non-NULL extraction date).
+    """
+    dates = _dates(spark, tables_dir)
+    live = history_rows(spark, tables_dir).where(F.col("extraction_date").isNotNull())
+    nxt = F.broadcast(dates.select(F.col("extraction_date").alias("prior_date"), "next_date"))
+    return (
+        live.join(nxt, F.col("run_date") == F.col("prior_date"))
+        .where(F.col("next_date").isNotNull())
+        .select(
+            F.col("next_date").alias("run_date"),
+            "prior_date",
+            "title",
+            "guest_name",
+            "publish_date",
+            "duration_in_seconds",
+            F.size("video_stats").cast("int").alias("stats_days"),
+            F.element_at("video_stats", -1)["view_count"].alias("last_views"),
+        )
+    )
+
+
+def order_by_publish_date(spark: SparkSession, tables_dir: str, day: _dt.date | None = None) -> DataFrame:
+    """A run's rows in the order of today's publish text; vanished titles come last.
+
+    The sort is a distributed range sort, so ordering a large run does not
+    pull it into one task.  Ties are broken by title.
+    """
+    dates = _dates(spark, tables_dir)
+    if day is None:
+        day = dates.agg(F.max("extraction_date")).first()[0]
+    d = F.lit(day).cast("date")
+    run = history_rows(spark, tables_dir).where(F.col("run_date") == d)
+    today = deduped(spark, tables_dir).where((F.col("extraction_date") == d) & F.col("title").isNotNull())
+    joined = run.join(
+        today.select("title", F.col("publish_date").alias("today_publish_text")),
+        "title",
+        "left",
+    )
+    return joined.orderBy(F.col("today_publish_text").asc_nulls_last(), F.col("title").asc_nulls_last()).select(
+        "run_date", "title", "today_publish_text", "publish_date", "extraction_date",
+        F.size("video_stats").cast("int").alias("stats_days"),
+    )

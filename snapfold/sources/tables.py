@@ -7,14 +7,35 @@ from pyspark.sql import DataFrame, SparkSession
 from snapfold import schemas
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+# Columns that spread a table evenly when it must be redistributed (see read_table).
+SPREAD_KEYS = {
+    "video_snapshots": ["file_name", "captured_at", "title", "view_count"],
+    "api_pages": ["page_id"],
+    "quote_pages": ["page_id"],
+    "tick_lines": ["file_name", "line_no", "store"],
+    "expiry_files": ["path"],
+}
+
+
+def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = True) -> DataFrame:
     """Read ``{tables_dir}/{name}.parquet`` with its declared schema.
 
     Declaring the schema skips inference and fixes types (for example
     zoneless timestamps), so a drifting file cannot silently change a job.
+
+    With ``spread``, an input that yields fewer splits than the cluster has
+    cores (a few large, unsplittable files) is hash-redistributed over all
+    cores, so per-row parsing is not left to a handful of tasks.  Inputs
+    made of many files already have enough splits and are read as they are.
     """
     schema = schemas.TABLES[name]
-    return spark.read.schema(schema).parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    df = spark.read.schema(schema).parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    keys = SPREAD_KEYS.get(name)
+    if spread and keys:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores, *keys)
+    return df
 
 
 def video_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
