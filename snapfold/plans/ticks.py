@@ -7,7 +7,7 @@ shared checkpoint folder and return what the sink holds afterwards.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
@@ -335,8 +335,13 @@ ARCHIVE_SCHEMA = StructType(
 
 
 def write_archive(rows: DataFrame, path: str) -> None:
-    """Rewrite the archive object of every file present in ``rows``."""
-    ordered = rows.repartition("file_name").sortWithinPartitions("file_name", F.col("origin").desc(), "line_no")
+    """Rewrite the archive object (``file_name=<name>`` folder) of every file in ``rows``.
+
+    The ``rebalance`` hint clusters rows by file so each file is written by
+    few tasks, while adaptive execution splits a file that is too large for
+    one task and packs small files together.
+    """
+    ordered = rows.hint("rebalance", "file_name")
     overwrite_partitions(ordered.select(*ARCHIVE_COLUMNS, "file_name"), path, ["file_name"], fmt="csv", **CSV_WRITE_OPTIONS)
 
 
@@ -356,32 +361,45 @@ def tick_daily_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_archive(spark, path)
 
 
+ARCHIVE_LINE = StructType(
+    [StructField("datetime", StringType()), StructField("value", StringType()), StructField("file_name", StringType())]
+)
+
+
 def new_archive_lines(archive: DataFrame, local: DataFrame) -> DataFrame:
     """Local lines not yet in the archive, counting copies.
 
-    The k-th local copy of a ``(datetime, value)`` line in a file is new when
-    the file's archive holds fewer than k copies of it.
+    Per file and line text, the archive holding ``a`` copies and the local
+    file ``l`` copies means ``l - a`` copies are new.  Both sides are
+    aggregated first (map-side partial counts), so a line repeated many times
+    never gathers in one task, and exactly the new copies are emitted.
     """
     key = ["file_name", "datetime", "value"]
     have = archive.groupBy(*key).agg(F.count(F.lit(1)).alias("archived"))
-    w = Window.partitionBy(*key).orderBy("line_no")
-    numbered = local.withColumn("copy", F.row_number().over(w))
-    joined = numbered.join(have, [numbered[k].eqNullSafe(have[k]) for k in key], "left").select(
-        *[numbered[c] for c in numbered.columns], have["archived"]
+    want = local.groupBy(*key).agg(F.count(F.lit(1)).alias("local"))
+    joined = want.join(have, [want[k].eqNullSafe(have[k]) for k in key], "left").select(
+        *[want[k] for k in key], "local", F.coalesce(have["archived"], F.lit(0)).alias("archived")
     )
-    return joined.where(F.col("copy") > F.coalesce(F.col("archived"), F.lit(0))).drop("copy", "archived")
+    fresh = joined.where(F.col("local") > F.col("archived"))
+    return fresh.select(*key, F.explode(F.sequence(F.lit(1), (F.col("local") - F.col("archived")).cast("int"))).alias("copy")).drop("copy")
+
+
+def read_line_archive(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.options(**CSV_READ_OPTIONS).schema(ARCHIVE_LINE).csv(path).select("file_name", "datetime", "value")
 
 
 def rewrite_tick_archive(spark: SparkSession, tables_dir: str, runs: int = 2) -> DataFrame:
-    """Run the archive job ``runs`` times; each run appends only lines not yet archived."""
+    """Run the archive job ``runs`` times; each run appends only lines not yet archived.
+
+    The archive holds ``datetime,value`` lines under one ``file_name=<name>``
+    folder per file, seeded from the table's archived lines.
+    """
     lines = tick_lines(spark, tables_dir)
     path = new_work_dir(spark, "tick-archive-rewrite")
-    seed = lines.where(F.col("store") == "archive").select("file_name", F.lit("archive").alias("origin"), "line_no", "datetime", "value")
-    append_partitions(seed.select(*ARCHIVE_COLUMNS, "file_name"), path, ["file_name"], fmt="csv", **CSV_WRITE_OPTIONS)
-    local = lines.where(F.col("store") == "local").select("file_name", F.lit("local").alias("origin"), "line_no", "datetime", "value")
+    seed = lines.where(F.col("store") == "archive").select("datetime", "value", "file_name")
+    append_partitions(seed, path, ["file_name"], fmt="csv", **CSV_WRITE_OPTIONS)
+    local = lines.where(F.col("store") == "local").select("file_name", "datetime", "value")
     for _ in range(runs):
-        current = read_archive(spark, path)
-        fresh = new_archive_lines(current, local)
-        append_partitions(fresh.select(*ARCHIVE_COLUMNS, "file_name"), path, ["file_name"], fmt="csv", **CSV_WRITE_OPTIONS)
-    return read_archive(spark, path).select("file_name", "datetime", "value")
-
+        fresh = new_archive_lines(read_line_archive(spark, path), local)
+        append_partitions(fresh.select("datetime", "value", "file_name"), path, ["file_name"], fmt="csv", **CSV_WRITE_OPTIONS)
+    return read_line_archive(spark, path)

@@ -335,8 +335,12 @@ def history_rows(spark: SparkSession, tables_dir: str, rules: TitleRules = DEFAU
 
 
 def write_history(history: DataFrame, path: str) -> None:
-    """Replace the history partitions of the runs present in ``history``."""
-    overwrite_partitions(history, path, ["run_date"])
+    """Replace the history partitions of the runs present in ``history``.
+
+    The ``rebalance`` hint clusters rows by run so each run is written by few
+    tasks, while adaptive execution splits a run too large for one task.
+    """
+    overwrite_partitions(history.hint("rebalance", "run_date"), path, ["run_date"])
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:

@@ -7,13 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from snapfold import schemas
 
 
-# Columns that spread a table evenly when it must be redistributed (see read_table).
+# Tables whose rows carry heavy per-row parsing (HTML, JSON, text numbers), and
+# the columns that spread them evenly when they must be redistributed (see
+# read_table).  The keys are columns every job on the table reads anyway, so
+# spreading never widens a scan.  Snapshot rows need no parsing and go
+# straight into a partial deduplication, so they are read as they are.
 SPREAD_KEYS = {
-    "video_snapshots": ["file_name", "captured_at", "title", "view_count"],
     "api_pages": ["page_id"],
     "quote_pages": ["page_id"],
     "tick_lines": ["file_name", "line_no", "store"],
-    "expiry_files": ["path"],
 }
 
 

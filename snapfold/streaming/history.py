@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from snapfold import schemas
 from snapfold.functions.dates import date_from_file_name
@@ -23,6 +24,13 @@ from snapfold.plans.video import read_history, recompute_history_from
 from snapfold.sinks.files import overwrite_partitions
 
 
+# Landed rows as stored by the loader: partitioned by batch and file name.
+LANDED = StructType(
+    [f for f in schemas.VIDEO_SNAPSHOTS.fields if f.name != "file_name"]
+    + [StructField("batch_id", LongType()), StructField("file_name", StringType())]
+)
+
+
 def read_snapshot_stream(spark: SparkSession, landing_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(schemas.VIDEO_SNAPSHOTS)
     if max_files_per_trigger:
@@ -42,12 +50,20 @@ class SnapshotLoader:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.write.mode("overwrite").parquet(f"{self.landed_path}/batch_id={batch_id}")
-        landed = spark.read.schema(schemas.VIDEO_SNAPSHOTS).parquet(self.landed_path)
-        touched = spark.read.parquet(f"{self.landed_path}/batch_id={batch_id}").select("file_name").distinct()
-        rows = S.staging_rows(landed.join(F.broadcast(touched), "file_name", "left_semi"))
+        # Landed rows are kept per batch and per file, so re-staging a file
+        # reads only that file's folders (partition pruning on file_name).
+        batch.write.mode("overwrite").partitionBy("file_name").parquet(f"{self.landed_path}/batch_id={batch_id}")
+        touched = [
+            r[0]
+            for r in spark.read.parquet(f"{self.landed_path}/batch_id={batch_id}")
+            .select("file_name").distinct().collect()
+        ]
+        if not touched:
+            return
+        landed = spark.read.schema(LANDED).parquet(self.landed_path).where(F.col("file_name").isin(touched))
+        rows = S.staging_rows(landed)
         changed = (
-            S.winning_captures(landed.join(F.broadcast(touched), "file_name", "left_semi"))
+            S.winning_captures(landed)
             .select(date_from_file_name(F.col("file_name")).alias("extraction_date"))
             .where(F.col("extraction_date").isNotNull())
             .agg(F.min("extraction_date"))
