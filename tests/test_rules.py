@@ -211,3 +211,12 @@ def test_tags_round_trip(spark):
     assert back == lists
     bad = spark.createDataFrame([("nope",), (None,)], "t string").select(parse_tags_text(F.col("t")))
     assert [r[0] for r in bad.collect()] == [None, None]
+
+
+def test_rendered_tags_parse_back(spark, small_dir):
+    from snapfold.plans import api
+
+    out = api.render_tags_text(spark, small_dir)
+    back = out.select("tags", parse_tags_text(F.col("tags_text")).alias("again"))
+    assert back.where(~F.col("tags").eqNullSafe(F.col("again"))).count() == 0
+    assert out.count() > 0
