@@ -12,8 +12,15 @@ DEFAULT_BROADCAST_ROWS = 200_000
 def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Hint a broadcast only after proving the side has at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows.  A larger side is returned
-    unchanged, so the planner (and adaptive execution) picks a shuffle join.
+    The check reads at most ``max_rows + 1`` rows.  A side that passes is
+    cached while it is counted, so the join reuses it instead of computing it
+    again (small sides are often aggregates over a large table).  A larger
+    side is returned unchanged, so the planner (and adaptive execution) picks
+    a shuffle join.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    cached = df.cache()
+    n = cached.limit(max_rows + 1).count()
+    if n <= max_rows:
+        return F.broadcast(cached)
+    cached.unpersist()
+    return df

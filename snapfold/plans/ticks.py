@@ -237,23 +237,27 @@ def clean_tick_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def local_lines(spark: SparkSession, tables_dir: str, file_names=None) -> DataFrame:
     """Local tick lines of the listed files (all local files when ``file_names`` is None).
 
-    A list of names is joined as a small broadcast table, so a long manifest
-    is not inlined into the plan as a literal.
+    ``file_names`` is a list of names or a one-column DataFrame of them; it is
+    joined as a left semi join, so names without local lines simply match
+    nothing, and a long manifest is never inlined into the plan.
     """
     lines = tick_lines(spark, tables_dir).where(F.col("store") == "local")
     if file_names is None:
         return lines
-    names = spark.createDataFrame([(n,) for n in file_names], "file_name string")
-    return lines.join(F.broadcast(names), "file_name", "left_semi")
+    if isinstance(file_names, DataFrame):
+        names = file_names.select(F.col(file_names.columns[0]).alias("file_name")).distinct()
+    else:
+        names = spark.createDataFrame([(n,) for n in file_names], "file_name string")
+    return lines.join(broadcast_if_bounded(names), "file_name", "left_semi")
 
 
-def manifest_names(spark: SparkSession, tables_dir: str) -> list:
+def manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A manifest naming every tick file known to either store (some have no local copy)."""
-    return [r[0] for r in tick_lines(spark, tables_dir).select("file_name").distinct().collect()]
+    return tick_lines(spark, tables_dir).select("file_name").distinct()
 
 
 def scan_tick_manifest(spark: SparkSession, tables_dir: str, file_names=None) -> DataFrame:
-    names = manifest_names(spark, tables_dir) if file_names is None else file_names
+    names = manifest(spark, tables_dir) if file_names is None else file_names
     return local_lines(spark, tables_dir, names).select("file_name", "line_no", "datetime", "value")
 
 
