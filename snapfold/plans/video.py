@@ -23,7 +23,7 @@ from snapfold.operators import snapshots as S
 from snapfold.schemas import HISTORY, HISTORY_COLUMNS, SNAPSHOT_CSV, STAGING, STAGING_COLUMNS
 from snapfold.session import new_work_dir
 from snapfold.sinks.files import CSV_READ_OPTIONS, overwrite_partitions, write_csv_per_partition
-from snapfold.sources.files import read_snapshot_directory
+from snapfold.sources.files import read_snapshot_directory, with_snapshot_header
 from snapfold.sources.tables import video_snapshots
 
 
@@ -616,7 +616,7 @@ def view_growth_forecast(spark: SparkSession, tables_dir: str, horizons: int = 3
 
 def archive_snapshots(rows: DataFrame, archive_path: str) -> None:
     """Write one CSV per ``archive_date``, replacing an earlier copy of that date."""
-    write_csv_per_partition(rows, archive_path, "archive_date")
+    write_csv_per_partition(with_snapshot_header(rows, ["archive_date"]), archive_path, "archive_date")
 
 
 def read_archive(spark: SparkSession, archive_path: str) -> DataFrame:
@@ -638,7 +638,7 @@ def snapshot_raw_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def land_snapshot_files(snapshot_rows: DataFrame, landing_path: str) -> None:
     """Write snapshot rows as one CSV per ``file_name`` directory (the landing layout)."""
-    write_csv_per_partition(snapshot_rows.select(*[f.name for f in SNAPSHOT_CSV.fields], "file_name"), landing_path, "file_name")
+    write_csv_per_partition(with_snapshot_header(snapshot_rows, ["file_name"]), landing_path, "file_name")
 
 
 def scan_snapshot_directory(spark: SparkSession, landing_path: str) -> DataFrame:

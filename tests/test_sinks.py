@@ -110,3 +110,14 @@ def test_work_folders_live_in_the_shared_folder(spark):
     a, b = new_work_dir(spark, "x"), new_work_dir(spark, "x")
     assert a != b and a.startswith(shared_dir(spark))
     assert not os.path.exists(a.replace("file:", ""))
+
+
+def test_tick_files_read_skips_missing(spark, tmp_path):
+    from snapfold.sources.files import read_tick_csv
+
+    for name, lines in (("a.csv", ["2025-01-02 09:15:00,1.5"]), ("b.csv", ["2025-01-02 09:16:00,2.5", "2025-01-02 09:17:00,3"])):
+        (tmp_path / name).write_text("datetime,value\n" + "\n".join(lines) + "\n")
+    got = read_tick_csv(spark, [str(tmp_path / n) for n in ("a.csv", "b.csv", "missing.csv")])
+    assert sorted(r["value"] for r in got.collect()) == ["1.5", "2.5", "3"]
+    none = read_tick_csv(spark, [str(tmp_path / "missing.csv")])
+    assert none.count() == 0
