@@ -113,11 +113,50 @@ def latest_prior_date(dates: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------
 
 
+def _prefixed(df: DataFrame, prefix: str) -> DataFrame:
+    return df.select(*[F.col(c).alias(prefix + c) for c in df.columns])
+
+
+def _matched(
+    today: DataFrame, previous_live: DataFrame, max_today_rows: int, today_rows: int | None = None
+) -> DataFrame:
+    """Today's rows and the previous live rows side by side, matched on exact title.
+
+    Logically a full outer join.  When today's rows are few enough to
+    broadcast (checked), the previous rows, which carry the long history
+    lists, stay where they are: they are left-joined to the broadcast day,
+    and today's unmatched rows are found with an anti-join against the
+    matched titles, so no history list crosses the network.
+    Otherwise a shuffled full outer join is used.  ``today_rows``, when the
+    caller already knows it (for instance from staging row counts), replaces
+    the counting job.
+    """
+    t = _prefixed(today, "t_")
+    y = _prefixed(previous_live, "y_")
+    on_title = F.col("t_title") == F.col("y_title")
+    if today_rows is None:
+        small = broadcast_if_bounded(t, max_today_rows)
+    else:
+        small = F.broadcast(t) if today_rows <= max_today_rows else t
+    if small is t:
+        return t.join(y, on_title, "full_outer")
+    kept = y.join(small, on_title, "left")
+    # Titles seen before and present today: at most one per row of today, so
+    # broadcasting them is bounded by the same check.
+    matched = y.select("y_title").join(small, on_title, "left_semi")
+    new = small.join(F.broadcast(matched), on_title, "left_anti").select(
+        "*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in y.schema.fields]
+    )
+    return kept.unionByName(new)
+
+
 def daily_merge(
     today: DataFrame,
     previous_live: DataFrame,
     run_date: _dt.date,
     rules: TitleRules = DEFAULT_RULES,
+    max_today_rows: int = 2_000_000,
+    today_rows: int | None = None,
 ) -> DataFrame:
     """Advance the history by one run.
 
@@ -126,30 +165,28 @@ def daily_merge(
     Titles match exactly; NULL titles never match.  Attributes of a title seen
     before are carried from the previous row, even when NULL.
     """
-    t = today.alias("t")
-    y = previous_live.alias("y")
-    joined = t.join(y, F.col("t.title") == F.col("y.title"), "full_outer")
-    seen = F.col("y.title").isNotNull() | F.col("y.extraction_date").isNotNull()
-    in_today = F.col("t.extraction_date").isNotNull()
+    joined = _matched(today, previous_live, max_today_rows, today_rows)
+    seen = F.col("y_title").isNotNull() | F.col("y_extraction_date").isNotNull()
+    in_today = F.col("t_extraction_date").isNotNull()
     d = F.lit(run_date).cast("date")
-    derived = classification_columns(F.col("t.title"), rules)
-    today_stat = _stat(d, F.col("t.view_count"), F.col("t.like_count"))
+    derived = classification_columns(F.col("t_title"), rules)
+    today_stat = _stat(d, F.col("t_view_count"), F.col("t_like_count"))
     stats = (
         F.when(~seen, F.array(today_stat))
-        .when(in_today, F.array_append(F.col("y.video_stats"), today_stat))
-        .otherwise(F.array_append(F.col("y.video_stats"), _null_stat()))
+        .when(in_today, F.array_append(F.col("y_video_stats"), today_stat))
+        .otherwise(F.array_append(F.col("y_video_stats"), _null_stat()))
     )
     cols = [
         d.alias("run_date"),
-        F.when(seen, F.col("y.title")).otherwise(F.col("t.title")).alias("title"),
-        F.when(seen, F.col("y.guest_name")).otherwise(derived["guest_name"]).alias("guest_name"),
-        F.coalesce(F.col("y.publish_date"), publish_day(F.col("t.publish_date"))).alias("publish_date"),
+        F.when(seen, F.col("y_title")).otherwise(F.col("t_title")).alias("title"),
+        F.when(seen, F.col("y_guest_name")).otherwise(derived["guest_name"]).alias("guest_name"),
+        F.coalesce(F.col("y_publish_date"), publish_day(F.col("t_publish_date"))).alias("publish_date"),
         F.coalesce(
-            F.col("y.duration_in_seconds"), whole_seconds(F.col("t.duration_in_seconds"))
+            F.col("y_duration_in_seconds"), whole_seconds(F.col("t_duration_in_seconds"))
         ).alias("duration_in_seconds"),
     ]
     cols += [
-        F.when(seen, F.col(f"y.{c}")).otherwise(derived[c]).alias(c)
+        F.when(seen, F.col(f"y_{c}")).otherwise(derived[c]).alias(c)
         for c in ("main_episode", "mma_episode", "toon_episode")
     ]
     cols += [
