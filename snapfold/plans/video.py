@@ -334,13 +334,17 @@ def history_rows(spark: SparkSession, tables_dir: str, rules: TitleRules = DEFAU
     return H.fold_history(deduped(spark, tables_dir), rules, dates=_dates(spark, tables_dir))
 
 
-def write_history(history: DataFrame, path: str) -> None:
+def write_history(history: DataFrame, path: str, many_runs: bool = True) -> None:
     """Replace the history partitions of the runs present in ``history``.
 
-    The ``rebalance`` hint clusters rows by run so each run is written by few
-    tasks, while adaptive execution splits a run too large for one task.
+    For output spanning many runs, the ``rebalance`` hint clusters rows by
+    run so each run is written by few tasks, while adaptive execution splits
+    a run too large for one task.  A single run (a daily merge) is written
+    as it comes out of the merge, with no extra shuffle.
     """
-    overwrite_partitions(history.hint("rebalance", "run_date"), path, ["run_date"])
+    if many_runs:
+        history = history.hint("rebalance", "run_date")
+    overwrite_partitions(history, path, ["run_date"])
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
@@ -394,7 +398,7 @@ def run_daily_merge(
     today = deduped_rows.where(F.col("extraction_date") == F.lit(run_date).cast("date"))
     prev = previous_live_rows(spark, history_path, prior_date)
     out = H.daily_merge(today, prev, run_date, rules, today_rows=today_rows)
-    write_history(out, history_path)
+    write_history(out, history_path, many_runs=False)
 
 
 def rows_by_date(deduped_rows: DataFrame) -> dict:
