@@ -1,0 +1 @@
+"""Column builders: title rules, ISO durations, numbers, quote text and times, dates, tag lists."""

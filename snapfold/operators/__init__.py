@@ -1,0 +1 @@
+"""DataFrame -> DataFrame steps: staging, deduplication, history, ticks, payloads, expiries."""

@@ -1,0 +1 @@
+"""Writers: partition-replacing Parquet and CSV, JDBC and warehouse tables."""

@@ -1,0 +1 @@
+"""Readers for landed tables and files, always with explicit schemas."""
