@@ -42,13 +42,16 @@ def shared_dir(spark: SparkSession) -> str:
     Raises when the session has none: work tables must live on storage every
     executor can reach.
     """
-    sc = spark.sparkContext
-    found = sc.getCheckpointDir()
+    try:
+        sc = spark.sparkContext
+    except Exception:  # sessions without a SparkContext (Spark Connect)
+        sc = None
+    found = sc.getCheckpointDir() if sc is not None else None
     if not found:
-        found = sc.getConf().get("spark.checkpoint.dir", None)
+        found = sc.getConf().get("spark.checkpoint.dir", None) if sc is not None else None
         if not found:
             found = spark.conf.get("spark.checkpoint.dir", None)
-        if found:
+        if found and sc is not None:
             sc.setCheckpointDir(found)
             found = sc.getCheckpointDir()
     if not found:

@@ -34,8 +34,12 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = T
     df = spark.read.schema(schema).parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
     keys = SPREAD_KEYS.get(name)
     if spread and keys:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
+        try:
+            cores = spark.sparkContext.defaultParallelism
+            splits = df.rdd.getNumPartitions()
+        except Exception:  # sessions without RDD access (Spark Connect) read as is
+            return df
+        if splits < cores:
             df = df.repartition(cores, *keys)
     return df
 
