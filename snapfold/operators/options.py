@@ -38,9 +38,9 @@ def capture_pairs(listing: DataFrame) -> DataFrame:
     return listing.select("underlying", F.to_date("modified_at").alias("run_date")).distinct()
 
 
-def request_plan(listing: DataFrame, config: ExpiryPlanConfig = DEFAULT_PLAN) -> DataFrame:
-    """One row per ``(underlying, expiry_date)`` with its label, directory and URL."""
-    expanded = next_expiries(capture_pairs(listing), config)
+def plan_from_pairs(pairs: DataFrame, config: ExpiryPlanConfig = DEFAULT_PLAN) -> DataFrame:
+    """One row per ``(underlying, expiry_date)`` of the given capture days, with label, folder, URL."""
+    expanded = next_expiries(pairs, config)
     label = expiry_label(F.col("expiry_date"))
     return (
         expanded.select("underlying", "expiry_date")
@@ -63,24 +63,38 @@ def request_plan(listing: DataFrame, config: ExpiryPlanConfig = DEFAULT_PLAN) ->
     )
 
 
+def request_plan(listing: DataFrame, config: ExpiryPlanConfig = DEFAULT_PLAN) -> DataFrame:
+    """One row per ``(underlying, expiry_date)`` with its label, directory and URL."""
+    return plan_from_pairs(capture_pairs(listing), config)
+
+
 def landed_csvs(listing: DataFrame, config: ExpiryPlanConfig = DEFAULT_PLAN) -> DataFrame:
     """Listing entries that are landed CSVs (case-sensitive suffix; empty files count)."""
     return listing.where(F.col("file_name").endswith(config.csv_suffix))
 
 
-def landing_audit(listing: DataFrame, config: ExpiryPlanConfig = DEFAULT_PLAN) -> DataFrame:
-    """Per planned ``(underlying, expiry_label)``: landed, CSV count, smallest name.
-
-    Files are aggregated per directory before the join, so the join sees one
-    row per directory whatever the number of repeats.
-    """
-    plan = request_plan(listing, config).select("underlying", "expiry_label").distinct()
-    files = (
+def csv_counts(listing: DataFrame, config: ExpiryPlanConfig = DEFAULT_PLAN) -> DataFrame:
+    """Per directory ``(underlying, expiry_label)``: landed CSV count and smallest name."""
+    return (
         landed_csvs(listing, config)
         .groupBy("underlying", "expiry_label")
         .agg(F.count(F.lit(1)).alias("csv_files"), F.min("file_name").alias("first_file"))
     )
-    return plan.join(files, ["underlying", "expiry_label"], "left").select(
+
+
+def merge_csv_counts(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Combine two :func:`csv_counts` tables (counts add, names take the smaller)."""
+    return (
+        a.unionByName(b)
+        .groupBy("underlying", "expiry_label")
+        .agg(F.sum("csv_files").alias("csv_files"), F.min("first_file").alias("first_file"))
+    )
+
+
+def audit_from(pairs: DataFrame, counts: DataFrame, config: ExpiryPlanConfig = DEFAULT_PLAN) -> DataFrame:
+    """The landing audit from capture days and per-directory CSV counts."""
+    plan = plan_from_pairs(pairs, config).select("underlying", "expiry_label").distinct()
+    return plan.join(counts, ["underlying", "expiry_label"], "left").select(
         "underlying",
         "expiry_label",
         F.coalesce(F.col("csv_files") > 0, F.lit(False)).alias("landed"),
@@ -89,6 +103,15 @@ def landing_audit(listing: DataFrame, config: ExpiryPlanConfig = DEFAULT_PLAN) -
     )
 
 
+def landing_audit(listing: DataFrame, config: ExpiryPlanConfig = DEFAULT_PLAN) -> DataFrame:
+    """Per planned ``(underlying, expiry_label)``: landed, CSV count, smallest name.
+
+    Files are aggregated per directory before the join, so the join sees one
+    row per directory whatever the number of repeats.
+    """
+    return audit_from(capture_pairs(listing), csv_counts(listing, config), config)
+
+
 def daily_coverage(listing: DataFrame, config: ExpiryPlanConfig = DEFAULT_PLAN) -> DataFrame:
     """Per capture day: how many of its expected expiries got a CSV that day."""
     expected = next_expiries(capture_pairs(listing), config).withColumn(

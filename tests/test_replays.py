@@ -71,3 +71,25 @@ def test_durations_match_plain_parser(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "d string")
     got = [r[0] for r in df.select(iso_duration_seconds(F.col("d"))).collect()]
     assert got == [_python_seconds(t) for t in texts]
+
+
+def test_audit_state_replay_and_merge(spark, tmp_path):
+    from snapfold.operators import options as O
+    from snapfold.schemas import EXPIRY_FILES
+    from snapfold.streaming import options as SO
+
+    t = dt.datetime(2025, 2, 6, 10, 0)
+    first = spark.createDataFrame([("/l/U/06-Feb-2025/b.csv", "U", "06-Feb-2025", "b.csv", 1, t)], EXPIRY_FILES)
+    second = spark.createDataFrame(
+        [("/l/U/06-Feb-2025/a.csv", "U", "06-Feb-2025", "a.csv", 1, t + dt.timedelta(days=1)),
+         ("/l/U/13-Feb-2025/x.tmp", "U", "13-Feb-2025", "x.tmp", 1, t)],
+        EXPIRY_FILES,
+    )
+    root = str(tmp_path / "audit")
+    update = SO.AuditUpdater(root)
+    update(first, 0)
+    update(second, 1)
+    update(second, 1)
+    got = sorted(map(tuple, SO.read_audit(spark, root).collect()))
+    want = sorted(map(tuple, O.landing_audit(first.unionByName(second)).collect()))
+    assert got == want
