@@ -250,8 +250,9 @@ def fold_history(
         ),
     )
     if seed is not None:
-        # The recompute driver already works date by date, so the number of
-        # dates is one small scalar; seed-only islands need it to tombstone.
+        # A seeded fold recomputes from a known date; the number of dates and
+        # the first date are two small scalars, collected once.  Seed-only
+        # islands need them to place their tombstones.
         bounds = dates.agg(F.max("seq"), F.min("extraction_date")).first()
         last_seq, first_date = (bounds[0] or 0), bounds[1]
         seeded = seed.where(F.col("extraction_date").isNotNull()).select(
