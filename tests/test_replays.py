@@ -65,7 +65,7 @@ durations = st.builds(
 )
 
 
-@settings(max_examples=1, deadline=None)
+@settings(max_examples=5, deadline=None)
 @given(st.lists(durations, min_size=40, max_size=80))
 def test_durations_match_plain_parser(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "d string")
@@ -93,3 +93,17 @@ def test_audit_state_replay_and_merge(spark, tmp_path):
     got = sorted(map(tuple, SO.read_audit(spark, root).collect()))
     want = sorted(map(tuple, O.landing_audit(first.unionByName(second)).collect()))
     assert got == want
+
+
+tag_text = st.text(alphabet=st.sampled_from(list("ab '\"\\,[]é😀\n\t")), max_size=6)
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.lists(tag_text, max_size=4), min_size=30, max_size=60))
+def test_tag_rendering_matches_python_repr(spark, lists):
+    from snapfold.functions.tags import parse_tags_text, render_tags_text
+
+    df = spark.createDataFrame([(x,) for x in lists], "tags array<string>")
+    rows = df.select(render_tags_text(F.col("tags")).alias("t")).select("t", parse_tags_text(F.col("t")).alias("back")).collect()
+    assert [r["t"] for r in rows] == [repr(x) for x in lists]
+    assert [r["back"] for r in rows] == lists
