@@ -121,3 +121,21 @@ def test_tick_files_read_skips_missing(spark, tmp_path):
     assert sorted(r["value"] for r in got.collect()) == ["1.5", "2.5", "3"]
     none = read_tick_csv(spark, [str(tmp_path / "missing.csv")])
     assert none.count() == 0
+
+
+def test_listing_from_landing_folders(spark, tmp_path):
+    from snapfold.operators import options as O
+    from snapfold.plans import options as plans_options
+
+    root = tmp_path / "option_chain"
+    for underlying, label, name in (("U", "06-Feb-2025", "a.csv"), ("U", "06-Feb-2025", "b.csv.crdownload"),
+                                    ("U", "13-Feb-2025", "x.CSV")):
+        folder = root / underlying / label
+        folder.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text("strike,bid\n1,2\n")
+    listing = plans_options.listing_from_files(spark, str(root))
+    names = sorted(r["file_name"] for r in listing.collect())
+    assert names == ["a.csv", "b.csv.crdownload", "x.CSV"]
+    assert {r["underlying"] for r in listing.collect()} == {"U"}
+    counts = {(r["expiry_label"], r["csv_files"]) for r in O.csv_counts(listing).collect()}
+    assert counts == {("06-Feb-2025", 1)}
