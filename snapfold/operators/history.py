@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapfold.functions.titles import DEFAULT_RULES, TitleRules, classification_columns
-from snapfold.operators.joins import broadcast_if_bounded
+from snapfold.operators.joins import MAX_BROADCAST_BYTES, broadcast_if_bounded, stored_side
 from snapfold.schemas import HISTORY_COLUMNS, STAGING_COLUMNS
 
 ATTRIBUTE_COLUMNS = ["guest_name", "main_episode", "mma_episode", "toon_episode"]
@@ -117,29 +117,22 @@ def _prefixed(df: DataFrame, prefix: str) -> DataFrame:
     return df.select(*[F.col(c).alias(prefix + c) for c in df.columns])
 
 
-def _matched(
-    today: DataFrame, previous_live: DataFrame, max_today_rows: int, today_rows: int | None = None
-) -> DataFrame:
+def _matched(today: DataFrame, previous_live: DataFrame, max_today_bytes: int) -> DataFrame:
     """Today's rows and the previous live rows side by side, matched on exact title.
 
-    Logically a full outer join.  When today's rows are few enough to
+    Logically a full outer join.  When today's rows are small enough to
     broadcast (checked), the previous rows, which carry the long history
     lists, stay where they are: they are left-joined to the broadcast day,
     and today's unmatched rows are found with an anti-join against the
     matched titles, so no history list crosses the network.
-    Otherwise a shuffled full outer join is used.  ``today_rows``, when the
-    caller already knows it (for instance from staging row counts), replaces
-    the counting job.
+    Otherwise a shuffled full outer join is used.
     """
-    t = _prefixed(today, "t_")
+    t, size = stored_side(_prefixed(today, "t_"))
     y = _prefixed(previous_live, "y_")
     on_title = F.col("t_title") == F.col("y_title")
-    if today_rows is None:
-        small = broadcast_if_bounded(t, max_today_rows)
-    else:
-        small = F.broadcast(t) if today_rows <= max_today_rows else t
-    if small is t:
+    if size > max_today_bytes:
         return t.join(y, on_title, "full_outer")
+    small = F.broadcast(t)
     kept = y.join(small, on_title, "left")
     # Titles seen before and present today: at most one per row of today, so
     # broadcasting them is bounded by the same check.
@@ -155,8 +148,7 @@ def daily_merge(
     previous_live: DataFrame,
     run_date: _dt.date,
     rules: TitleRules = DEFAULT_RULES,
-    max_today_rows: int = 2_000_000,
-    today_rows: int | None = None,
+    max_today_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """Advance the history by one run.
 
@@ -165,7 +157,7 @@ def daily_merge(
     Titles match exactly; NULL titles never match.  Attributes of a title seen
     before are carried from the previous row, even when NULL.
     """
-    joined = _matched(today, previous_live, max_today_rows, today_rows)
+    joined = _matched(today, previous_live, max_today_bytes)
     seen = F.col("y_title").isNotNull() | F.col("y_extraction_date").isNotNull()
     in_today = F.col("t_extraction_date").isNotNull()
     d = F.lit(run_date).cast("date")

@@ -392,21 +392,14 @@ def run_daily_merge(
     run_date: _dt.date,
     prior_date: _dt.date,
     rules: TitleRules = DEFAULT_RULES,
-    today_rows: int | None = None,
 ) -> None:
     """One daily step: merge ``run_date`` into the stored history, replacing that run."""
     today = deduped_rows.where(F.col("extraction_date") == F.lit(run_date).cast("date"))
     prev = previous_live_rows(spark, history_path, prior_date)
-    out = H.daily_merge(today, prev, run_date, rules, today_rows=today_rows)
+    out = H.daily_merge(today, prev, run_date, rules)
     write_history(out, history_path, many_runs=False)
 
 
-def rows_by_date(deduped_rows: DataFrame) -> dict:
-    """Deduplicated rows per snapshot date: one small aggregate, collected once per job."""
-    counts = deduped_rows.groupBy("extraction_date").count().where(F.col("extraction_date").isNotNull())
-    return {r[0]: r[1] for r in counts.collect()}
-
-
 def _date_list(dates: DataFrame) -> list:
     return [r[0] for r in dates.select("extraction_date").orderBy("extraction_date").collect()]
 
@@ -431,7 +424,7 @@ def cumulative_daily_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
         earlier_dates = H.snapshot_dates(numbered.where(before_last).select("extraction_date"))
         write_history(H.fold_history(earlier, dates=earlier_dates), path)
     prior = dates[-2] if len(dates) > 1 else last - _dt.timedelta(days=1)
-    run_daily_merge(spark, d, path, last, prior, today_rows=rows_by_date(d).get(last, 0))
+    run_daily_merge(spark, d, path, last, prior)
     return read_history(spark, path).where(F.col("run_date") == F.lit(last).cast("date"))
 
 
@@ -444,11 +437,11 @@ def write_insights_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
     d = spark.read.parquet(staged)
     history_path = f"{path}/history"
     prior = None
-    sizes = rows_by_date(d)
-    for day in sorted(sizes):
+    staged_dates = d.select("extraction_date").where(F.col("extraction_date").isNotNull()).distinct()
+    for day in _date_list(staged_dates):
         before = prior or day - _dt.timedelta(days=1)
         for _ in range(2):
-            run_daily_merge(spark, d, history_path, day, before, today_rows=sizes[day])
+            run_daily_merge(spark, d, history_path, day, before)
         prior = day
     return read_history(spark, history_path)
 
