@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 from snapfold.llm.components import connected_components
 from snapfold.llm.text import LOWER_BYTES, with_text_results
+from snapfold.operators.joins import broadcast_if_bounded
 from snapfold.work import WorkTables
 
 SHINGLE_WORDS = 4
@@ -60,17 +61,22 @@ def fingerprint(text: bytes | None, shingle: int = SHINGLE_WORDS) -> int:
     return int(np.packbits(2 * bits > last, bitorder="little").view("<u8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle: int = SHINGLE_WORDS, id_column: str = "doc_id") -> DataFrame:
-    """(``id_column``, fingerprint: bigint) of every row of ``docs``."""
+_PRINT = T.StructType([T.StructField("value", T.LongType())])
+
+
+def _with_print(docs: DataFrame, shingle: int, carry: list[str] | None = None) -> DataFrame:
+    """Add the fingerprint of every text as ``_print.value``."""
 
     def judge(texts):
         found = np.array([fingerprint(t, shingle) for t in texts], np.uint64).view(np.int64)
         return pa.StructArray.from_arrays([pa.array(found)], ["value"])
 
-    result = T.StructType([T.StructField("value", T.LongType())])
-    return with_text_results(docs, "_print", result, judge, carry=[id_column]).select(
-        F.col(f"`{id_column}`"), F.col("_print.value").alias("fingerprint")
-    )
+    return with_text_results(docs, "_print", _PRINT, judge, carry=carry)
+
+
+def fingerprints(docs: DataFrame, shingle: int = SHINGLE_WORDS) -> DataFrame:
+    """(doc_id, fingerprint: bigint) of every row of ``docs``; a null text has no words."""
+    return _with_print(docs, shingle, ["doc_id"]).select("doc_id", F.col("_print.value").alias("fingerprint"))
 
 
 def _ball(value: Column, bits: int, radius: int) -> Column:
@@ -150,3 +156,26 @@ def near_duplicate_groups(spark: SparkSession, prints: DataFrame, distance: int
 def hex_fingerprint(value: Column) -> Column:
     """The 16 lower-case hexadecimal digits of a fingerprint."""
     return F.lower(F.lpad(F.hex(value), 16, "0"))
+
+
+def keep_first_of_groups(
+    spark: SparkSession, docs: DataFrame, shingle: int = SHINGLE_WORDS, distance: int = DISTANCE
+) -> DataFrame:
+    """``docs`` with one row of each group of near copies: that with the smallest doc_id.
+
+    Rows without a doc_id come after all others, and of rows with the same one
+    stays, so exactly one row of every group is kept.
+    """
+    work = WorkTables(spark, "first-of-groups")
+    rank = F.struct(
+        F.col("doc_id").isNull().alias("unnamed"),
+        F.coalesce(F.col("doc_id").cast("bigint"), F.lit(0).cast("bigint")).alias("id"),
+        F.monotonically_increasing_id().alias("row"),
+    )
+    rows = work.store(_with_print(docs, shingle).withColumn("_rank", rank), "rows")
+    groups = near_duplicate_groups(
+        spark, rows.select(F.col("_rank").alias("doc_id"), F.col("_print.value").alias("fingerprint")), distance
+    )
+    copies = broadcast_if_bounded(groups.where("doc_id <> component_id").select(F.col("doc_id.row").alias("_row")))
+    kept = rows.join(copies, F.col("_rank.row") == F.col("_row"), "left_anti")
+    return kept.select(*[F.col(f"`{c}`") for c in docs.columns])

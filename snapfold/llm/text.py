@@ -33,14 +33,15 @@ def ascii_lower(text: Column) -> Column:
     return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, UPPER, UPPER.lower()))
 
 
-def matches(text: Column, pattern: str) -> Column:
+def matches(text: Column, pattern: str, context: int = 0) -> Column:
     """The leftmost non-overlapping matches of ``pattern`` with their places.
 
-    An array of (start, end, found) in code points, ``end`` exclusive.  The
-    pattern must not match the empty string.
+    An array of (start, end, found, before) in code points, ``end`` exclusive;
+    ``before`` has up to ``context`` characters in front of the match, back to
+    the match before it.  The pattern must not match the empty string.
     """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    none = F.array().cast("array<struct<start:int,end:int,found:string>>")
+    none = F.array().cast("array<struct<start:int,end:int,found:string,before:string>>")
 
     def place(acc: Column, pair: Column) -> Column:
         start = acc["at"] + F.length(pair["gap"])
@@ -49,7 +50,14 @@ def matches(text: Column, pattern: str) -> Column:
             end.alias("at"),
             F.concat(
                 acc["spans"],
-                F.array(F.struct(start.alias("start"), end.alias("end"), pair["found"].alias("found"))),
+                F.array(
+                    F.struct(
+                        start.alias("start"),
+                        end.alias("end"),
+                        pair["found"].alias("found"),
+                        (F.substring(pair["gap"], -context, context) if context else F.lit("")).alias("before"),
+                    )
+                ),
             ).alias("spans"),
         )
 
@@ -67,18 +75,14 @@ def span_list(kinds: dict[str, Column], by_start: bool) -> Column:
     ``kinds`` maps each kind to its array of spans.  The list goes by start and
     then by kind in the order given, or with ``by_start`` false by kind first.
     """
-    tagged = []
-    for rank, (kind, spans) in enumerate(kinds.items()):
-        first = (lambda s, r=rank: [s["start"], F.lit(r)]) if by_start else (lambda s, r=rank: [F.lit(r), s["start"]])
-        tagged.append(
-            F.transform(
-                spans,
-                lambda s, k=kind, f=first: F.struct(
-                    f(s)[0].alias("a"), f(s)[1].alias("b"), s["end"].alias("end"), F.lit(k).alias("kind"),
-                    s["start"].alias("start"),
-                ),
-            )
+    def tag(rank: int, kind: str) -> Callable[[Column], Column]:
+        order = (lambda start: [start, F.lit(rank)]) if by_start else (lambda start: [F.lit(rank), start])
+        return lambda s: F.struct(
+            *[c.alias(f"order{i}") for i, c in enumerate(order(s["start"]))],
+            s["end"].alias("end"), F.lit(kind).alias("kind"), s["start"].alias("start"),
         )
+
+    tagged = [F.transform(spans, tag(rank, kind)) for rank, (kind, spans) in enumerate(kinds.items())]
     ordered = F.array_sort(F.concat(*tagged))
     return F.array_join(
         F.transform(ordered, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))),
