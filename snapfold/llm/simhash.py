@@ -113,12 +113,14 @@ def near_duplicate_groups(spark: SparkSession, prints: DataFrame, distance: int
     """
     work = WorkTables(spark, "simhash")
     docs = work.store(prints.select("doc_id", "fingerprint"), "prints")
-    values = work.store(docs.groupBy("fingerprint").agg(F.min("doc_id").alias("first_doc")), "values")
+    values = docs.groupBy("fingerprint").agg(F.min("doc_id").alias("first_doc"))
+    # each value is about to be listed under many keys: spread them over all tasks
+    values = work.store(values.repartition(int(spark.conf.get("spark.sql.shuffle.partitions"))), "values")
 
     # Fingerprints that share a segment key with another one.
     listed = values.select(F.col("fingerprint").alias("f"), F.explode(_segment_keys(F.col("fingerprint"), distance)).alias("key"))
     shared = listed.groupBy("key").agg(F.min("f").alias("lo"), F.max("f").alias("hi")).where("lo <> hi").select("key")
-    listed = work.store(listed.join(shared, "key"), "listed")
+    listed = work.store(listed.join(broadcast_if_bounded(shared), "key"), "listed")
 
     # Merge dense groups: within half the distance of one value means within
     # the distance of each other.  A value has at most as many neighbours as
