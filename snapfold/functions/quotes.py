@@ -12,6 +12,8 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from snapfold.functions.text import character, replace_each
+
 # Class attributes of the two quote elements.
 PRICE_CLASS = "px-val lg"
 TIME_CLASS = "px-time"
@@ -23,10 +25,21 @@ HTML_ENTITIES = (
     ("&lt;", "<"),
     ("&gt;", ">"),
     ("&quot;", '"'),
-    ("&#39;", "'"),
     ("&apos;", "'"),
-    ("&#160;", "\u00a0"),
-    ("&#8239;", "\u202f"),
+    ("&middot;", "\u00b7"),
+    ("&bull;", "\u2022"),
+    ("&ndash;", "\u2013"),
+    ("&mdash;", "\u2014"),
+    ("&minus;", "\u2212"),
+    ("&thinsp;", "\u2009"),
+    ("&ensp;", "\u2002"),
+    ("&emsp;", "\u2003"),
+    ("&copy;", "\u00a9"),
+    ("&reg;", "\u00ae"),
+    ("&euro;", "\u20ac"),
+    ("&pound;", "\u00a3"),
+    ("&yen;", "\u00a5"),
+    ("&hellip;", "\u2026"),
     ("&amp;", "&"),
 )
 
@@ -52,10 +65,18 @@ def element_match(html: Column, css_class: str) -> Column:
     return F.regexp_extract(html, _div_pattern(css_class), 1)
 
 
+def _numbered_character(reference: Column) -> Column:
+    """What ``&#8239;`` or ``&#x202F;`` stands for; itself if no character has that number."""
+    decimal = F.hex(F.regexp_extract(reference, "^&#([0-9]+);", 1).try_cast("bigint"))
+    hexadecimal = F.regexp_extract(reference, "^&#[xX]([0-9a-fA-F]+);", 1)
+    return F.coalesce(character(F.coalesce(decimal, hexadecimal)), reference)
+
+
 def text_of_match(match: Column) -> Column:
     """Element text from :func:`element_match`: inner tags dropped, entities resolved."""
     inner = F.substring(match, 2, 1 << 30)
     text = F.regexp_replace(inner, r"(?s)<[^>]*>", "")
+    text = replace_each(text, "&#(?:[0-9]{1,9}|[xX][0-9a-fA-F]{1,8});", _numbered_character)
     for entity, char in HTML_ENTITIES:
         text = F.replace(text, F.lit(entity), F.lit(char))
     return F.when(match != "", text)

@@ -238,41 +238,41 @@ def value_quantiles(ticks: DataFrame, accuracy: int = 10000) -> DataFrame:
 
 
 def value_outliers(
-    ticks: DataFrame, lookback: int = 30, min_history: int = 5, z_limit: float = 6.0, rel_limit: float = 0.05
+    ticks: DataFrame, lookback: int = 30, min_history: int = 5, limit: float = 6.0, rel_limit: float = 0.05
 ) -> DataFrame:
-    """Flag ticks far from the instrument's recent behaviour that day.
-
-    The baseline is the mean and standard deviation of the previous
-    ``lookback`` ticks of the same symbol and trade date (ordered by time,
-    then page id).  A tick is an outlier when it departs from the mean by more
-    than ``z_limit`` deviations *and* by more than ``rel_limit`` of the mean,
-    or when its value is zero or negative.  Windows are per symbol and day,
-    so one busy instrument is split across many tasks.
+    """Flag ticks far from the instrument's recent behaviour.
+
+    The baseline is the median of the previous ``lookback`` positive ticks of
+    the same symbol and trade date, and the spread their median absolute
+    deviation, scaled to a standard deviation; neither is moved by a few wrong
+    prices.  The first ticks of a day are held against the median of the
+    instrument's previous day, or of the day itself where there is none.  A
+    tick is an outlier when it departs by more than ``limit`` spreads *and* by
+    more than ``rel_limit`` of the baseline, or when it is zero or negative.
     """
-    w = (
-        Window.partitionBy("symbol", "trade_date")
-        .orderBy("datetime", "page_id")
-        .rowsBetween(-lookback, -1)
-    )
-    base = ticks.withColumn("trade_date", F.to_date("datetime")).select(
-        "*",
-        F.avg("value").over(w).alias("baseline"),
-        F.stddev_samp("value").over(w).alias("spread"),
-        F.count("value").over(w).alias("history"),
-    )
-    dev = F.abs(F.col("value") - F.col("baseline"))
-    enough = F.col("history") >= min_history
-    far = (dev > F.lit(z_limit) * F.coalesce(F.col("spread"), F.lit(0.0))) & (
-        dev > F.lit(rel_limit) * F.abs(F.col("baseline"))
-    )
-    flag = (F.col("value") <= 0) | (enough & far)
-    return base.select(
+    dated = ticks.withColumn("trade_date", F.to_date("datetime"))
+    positive = F.when(F.col("value") > 0, F.col("value"))
+    days = dated.groupBy("symbol", "trade_date").agg(F.percentile_approx(positive, 0.5).alias("own"))
+    before = F.lag("own").over(Window.partitionBy("symbol").orderBy("trade_date"))
+    days = days.select("symbol", "trade_date", F.coalesce(before, "own").alias("opening"))
+
+    w = Window.partitionBy("symbol", "trade_date").orderBy("datetime", "page_id").rowsBetween(-lookback, -1)
+    median = lambda values: F.get(F.array_sort(values), F.floor(F.size(values) / 2).cast("int"))
+    recent = dated.withColumn("recent", F.collect_list(positive).over(w)).withColumn("middle", median(F.col("recent")))
+    enough = F.size("recent") >= min_history
+    away = F.transform("recent", lambda v: F.abs(v - F.col("middle")))
+    base = recent.join(days, ["symbol", "trade_date"]).select(
         "page_id",
         "symbol",
         "datetime",
         "value",
-        "baseline",
-        "spread",
+        F.when(enough, F.col("middle")).otherwise(F.col("opening")).alias("baseline"),
+        F.when(enough, 1.4826 * median(away)).alias("spread"),
+    )
+    dev = F.abs(F.col("value") - F.col("baseline"))
+    far = (dev > limit * F.coalesce("spread", F.lit(0.0))) & (dev > rel_limit * F.col("baseline"))
+    return base.select(
+        "*",
         F.when(F.col("spread") > 0, dev / F.col("spread")).alias("z_score"),
-        F.coalesce(flag, F.lit(False)).alias("is_outlier"),
+        F.coalesce((F.col("value") <= 0) | far, F.lit(False)).alias("is_outlier"),
     )

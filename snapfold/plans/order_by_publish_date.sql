@@ -61,6 +61,6 @@ SELECT h.run_date, h.title, t.publish_date AS today_publish_text, h.publish_date
        len(h.video_stats)::INTEGER AS stats_days
 FROM history h
 LEFT JOIN (SELECT title, publish_date FROM dd
-           WHERE title IS NOT NULL AND extraction_date = (SELECT max(extraction_date) FROM dates)) t
-  ON t.title = h.title
+           WHERE extraction_date = (SELECT max(extraction_date) FROM dates)) t
+  ON t.title IS NOT DISTINCT FROM h.title AND h.extraction_date IS NOT NULL
 WHERE h.run_date = (SELECT max(extraction_date) FROM dates)

@@ -266,7 +266,8 @@ def tick_backfill(spark: SparkSession, tables_dir: str, file_names=None, target:
 
     Lines are cleaned as in :func:`snapfold.operators.ticks.clean_tick_lines`
     (no calendar gate).  The load goes to ``target`` through JDBC in batches,
-    or else to a Parquet tick table in the shared folder.
+    or else to a Parquet tick table in the shared folder, with the rows loaded
+    per file in ``rows_loaded`` beside it.
     """
     clean = T.clean_tick_lines(local_lines(spark, tables_dir, file_names)).select(
         "file_name", "line_no", "datetime", "value"
@@ -275,8 +276,10 @@ def tick_backfill(spark: SparkSession, tables_dir: str, file_names=None, target:
         append_jdbc(clean, target)
         return clean
     path = new_work_dir(spark, "tick-backfill")
-    clean.write.mode("append").parquet(path)
-    return spark.read.parquet(path)
+    clean.write.parquet(f"{path}/ticks")
+    loaded = spark.read.parquet(f"{path}/ticks")
+    loaded.groupBy("file_name").agg(F.count(F.lit(1)).alias("rows")).write.parquet(f"{path}/rows_loaded")
+    return loaded
 
 
 def load_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ session's shared checkpoint folder and return the table read back.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.errors import AnalysisException
@@ -82,26 +83,24 @@ def winning_load_report(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def load_snapshot_staging(spark: SparkSession, tables_dir: str) -> str:
+def load_snapshot_staging(spark: SparkSession, tables_dir: str, expected_dates: Iterable[_dt.date] = ()) -> str:
     """Load every file's winning in-window capture into a date-partitioned staging table.
 
-    The rows-per-date report is written next to the staging table; a date
-    whose winning capture has no rows stops the load before any write.
-    Returns the staging table's folder.
+    The rows-per-date report is written next to the staging table.  A date in
+    ``expected_dates`` without any accepted row stops the load before any
+    write.  Returns the staging table's folder.
     """
     snaps = video_snapshots(spark, tables_dir)
     base = new_work_dir(spark, "staging")
-    report = winning_load_report(snaps).where(F.col("extraction_date").isNotNull()).cache()
-    try:
-        empty = [r["extraction_date"] for r in report.where(F.col("rows") == 0).limit(5).collect()]
-        if empty:
-            raise EmptySnapshotError(f"snapshot dates with no rows: {empty}")
-        report.groupBy("extraction_date").agg(F.sum("rows").alias("rows")).write.mode("overwrite").parquet(
-            f"{base}/rows_loaded"
-        )
-        overwrite_partitions(S.staging_rows(snaps), f"{base}/staging", ["extraction_date"])
-    finally:
-        report.unpersist()
+    report = winning_load_report(snaps).where(F.col("extraction_date").isNotNull())
+    report = report.groupBy("extraction_date").agg(F.sum("rows").alias("rows"))
+    expected = set(expected_dates)
+    if expected:
+        missing = expected - {r["extraction_date"] for r in report.where("rows > 0").collect()}
+        if missing:
+            raise EmptySnapshotError(f"snapshot dates with no rows: {sorted(missing)}")
+    report.write.parquet(f"{base}/rows_loaded")
+    overwrite_partitions(S.staging_rows(snaps), f"{base}/staging", ["extraction_date"])
     return f"{base}/staging"
 
 
@@ -563,12 +562,12 @@ def recompute_history_from(spark: SparkSession, deduped_rows: DataFrame, history
     write_history(fresh, history_path)
 
 
-def view_growth_forecast(spark: SparkSession, tables_dir: str, horizons: int = 3, lookback: int = 7) -> DataFrame:
+def view_growth_forecast(spark: SparkSession, tables_dir: str, horizons: int = 3) -> DataFrame:
     """Forecast each live title's views at the next snapshot dates.
 
-    Fits a least-squares line of views against the day number over the last
-    ``lookback`` records of the title's current run (closed-form sums, so it
-    is a plain aggregation), and projects it to the next ``horizons`` dates,
+    Fits a least-squares line of views against the day number over the
+    title's whole current run (closed-form sums, so it is a plain
+    aggregation), and projects it to the next ``horizons`` dates,
     spaced by the run's average gap.  Forecasts never fall below the latest
     count, since view counts only grow.
     """
@@ -577,11 +576,9 @@ def view_growth_forecast(spark: SparkSession, tables_dir: str, horizons: int = 3
     live_runs = H.title_runs(d, dates).where(F.col("end_seq") == F.col("n")).select("title", "start_seq")
     seq = d.where(F.col("title").isNotNull()).join(F.broadcast(dates.select("extraction_date", "seq")), "extraction_date")
     rows = seq.join(live_runs, "title").where(F.col("seq") >= F.col("start_seq"))
-    w = Window.partitionBy("title").orderBy(F.col("seq").desc())
-    recent = rows.withColumn("k", F.row_number().over(w)).where(F.col("k") <= lookback)
     x = F.datediff("extraction_date", F.lit("1970-01-01").cast("date")).cast("double")
     y = F.col("view_count").cast("double")
-    fit = recent.groupBy("title").agg(
+    fit = rows.groupBy("title").agg(
         F.count(F.lit(1)).alias("points"),
         F.sum(x).alias("sx"),
         F.sum(y).alias("sy"),
@@ -715,12 +712,12 @@ def order_by_publish_date(spark: SparkSession, tables_dir: str, day: _dt.date |
         day = dates.agg(F.max("extraction_date")).first()[0]
     d = F.lit(day).cast("date")
     run = history_rows(spark, tables_dir).where(F.col("run_date") == d)
-    today = deduped(spark, tables_dir).where((F.col("extraction_date") == d) & F.col("title").isNotNull())
-    joined = run.join(
-        today.select("title", F.col("publish_date").alias("today_publish_text")),
-        "title",
-        "left",
+    today = deduped(spark, tables_dir).where(F.col("extraction_date") == d).select(
+        F.col("title").alias("today_title"), F.col("publish_date").alias("today_publish_text")
     )
+    # A live row without a title has its own text of today; a vanished one has none.
+    of_today = F.col("title").eqNullSafe(F.col("today_title")) & F.col("extraction_date").isNotNull()
+    joined = run.join(today, of_today, "left")
     return joined.orderBy(F.col("today_publish_text").asc_nulls_last(), F.col("title").asc_nulls_last()).select(
         "run_date", "title", "today_publish_text", "publish_date", "extraction_date",
         F.size("video_stats").cast("int").alias("stats_days"),

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import functions as F
 
 from snapfold.operators import ticks as T
@@ -29,7 +28,7 @@ def test_view_forecast_matches_least_squares(spark, small_dir):
         start = len(s) - 1
         while start > 0 and s[start - 1] == s[start] - 1:
             start -= 1
-        run = rows.iloc[start:].tail(7)
+        run = rows.iloc[start:]
         x = np.array([(v - dt.date(1970, 1, 1)).days for v in run["extraction_date"]], dtype=float)
         y = run["view_count"].to_numpy(dtype=float)
         slope = np.polyfit(x, y, 1)[0] if len(x) > 1 and len(set(x)) > 1 else 0.0
@@ -39,32 +38,18 @@ def test_view_forecast_matches_least_squares(spark, small_dir):
     assert checked
 
 
-def test_outliers_match_rolling_brute_force(spark):
+def test_wrong_prices_are_flagged_and_nothing_else(spark):
+    """Wrong prices close together, and among a day's first ticks, all show.  They are made up for the test."""
     rng = np.random.default_rng(5)
-    base = dt.datetime(2025, 2, 3, 9, 15)
-    rows, pid = [], 0
-    for sym in ("AAA", "BBB"):
-        level = 100.0 if sym == "AAA" else 2500.0
-        for i in range(120):
-            pid += 1
-            v = level + rng.normal(0, 0.5)
-            if i in (50, 90):
-                v = level * 100  # a mis-parsed price, made up for the test
-            if i == 70:
-                v = 0.0
-            rows.append((pid, sym, base + dt.timedelta(minutes=i), float(v)))
-    df = spark.createDataFrame(rows, TICKS)
-    got = {r["page_id"]: r["is_outlier"] for r in T.value_outliers(df).collect()}
-    pdf = pd.DataFrame(rows, columns=["page_id", "symbol", "datetime", "value"]).sort_values(["symbol", "datetime", "page_id"])
-    want = {}
-    for _, g in pdf.groupby("symbol"):
-        vals = g["value"].tolist()
-        for k, (pid_, v) in enumerate(zip(g["page_id"], vals)):
-            prev = vals[max(0, k - 30):k]
-            flag = v <= 0
-            if len(prev) >= 5:
-                mean, sd = float(np.mean(prev)), float(np.std(prev, ddof=1))
-                flag = flag or (abs(v - mean) > 6 * sd and abs(v - mean) > 0.05 * abs(mean))
-            want[pid_] = bool(flag)
-    assert got == want
-    assert sum(want.values()) >= 6
+    rows, wrong = [], set()
+    for sym, level in (("AAA", 100.0), ("BBB", 2500.0)):
+        for day in (3, 4):
+            for i in range(120):
+                v = level + rng.normal(0, level / 2000)
+                if i in (2, 50, 60, 70):
+                    v = 0.0 if i == 70 else level * 100
+                    wrong.add(len(rows))
+                rows.append((len(rows), sym, dt.datetime(2025, 2, day, 9, 15) + dt.timedelta(minutes=i), float(v)))
+    found = T.value_outliers(spark.createDataFrame(rows, TICKS)).collect()
+    assert len(found) == len(rows)
+    assert {r["page_id"] for r in found if r["is_outlier"]} == wrong
