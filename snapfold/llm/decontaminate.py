@@ -200,8 +200,8 @@ def find_passages(
 def remove_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """``docs`` with every benchmark passage cut from its text.
 
-    Documents without one keep their text as it is; a text that is benchmark
-    passages only becomes empty.  A line break stands where a passage was.
+    Documents without one keep their text as it is.  A line break stands where a
+    passage was, also if nothing else is left of the text.
     Column n_chars, where there is one, follows the text.
     """
     found = find_passages(docs, items, window, name="_passages")
