@@ -67,3 +67,11 @@ def test_repeated_rows_and_null_ids_stay(spark):
 def test_empty_table(spark, documents):
     prints = simhash.fingerprints(documents([]))
     assert simhash.near_duplicate_groups(spark, prints).count() == 0
+
+
+def test_one_row_of_each_group_is_kept(spark, documents):
+    text = "one two three four five six seven eight"
+    docs = documents([(7, text), (3, text.upper()), (3, text), (None, text), (9, "something else entirely here"), (None, None), (None, "")])
+    kept = simhash.keep_first_of_groups(spark, docs)
+    assert kept.columns == docs.columns
+    assert sorted(str(r.doc_id) for r in kept.collect()) == ["3", "9", "None"]
