@@ -311,6 +311,84 @@ def fold_history(
     return out.select(*HISTORY_COLUMNS)
 
 
+def run_positions(deduped: DataFrame, dates: DataFrame) -> DataFrame:
+    """Every live row of every run with its place in its unbroken run, without history lists.
+
+    ``stats_days`` is the length the row's history list has, ``run_end`` tells
+    the last row of an unbroken run, and ``first_seen`` the first row its title
+    has on any date.  ``publish_text`` and ``duration`` are that day's values;
+    ``publish_date`` and ``duration_in_seconds`` the first known ones of the run,
+    as the history stores them.
+    """
+    rows = _islands(
+        _sequenced(deduped, dates).select(
+            "title",
+            "seq",
+            "n",
+            "extraction_date",
+            "next_date",
+            "view_count",
+            F.col("publish_date").alias("publish_text"),
+            F.col("duration_in_seconds").alias("duration"),
+            publish_day(F.col("publish_date")).alias("publish_date"),
+            whole_seconds(F.col("duration_in_seconds")).alias("duration_in_seconds"),
+        )
+    )
+    run = Window.partitionBy("title", "island").orderBy("seq")
+    running = run.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return rows.select(
+        "title",
+        "seq",
+        "n",
+        "extraction_date",
+        "next_date",
+        "view_count",
+        "publish_text",
+        "duration",
+        F.first("publish_date", ignorenulls=True).over(running).alias("publish_date"),
+        F.first("duration_in_seconds", ignorenulls=True).over(running).alias("duration_in_seconds"),
+        F.row_number().over(run).alias("stats_days"),
+        F.lead("seq").over(run).isNull().alias("run_end"),
+        F.lag("seq").over(Window.partitionBy("title").orderBy("seq")).isNull().alias("first_seen"),
+    )
+
+
+def latest_live_rows(deduped: DataFrame, dates: DataFrame, rules: TitleRules = DEFAULT_RULES) -> DataFrame:
+    """The history's live rows of the last date in ``dates``, one list per title.
+
+    Equal to those rows of :func:`fold_history`, which builds a list for every
+    earlier run as well.
+    """
+    stat = _stat(F.col("extraction_date"), F.col("view_count"), F.col("like_count"))
+    rows = _islands(
+        _sequenced(deduped, dates).select(
+            "title",
+            "seq",
+            "n",
+            "extraction_date",
+            publish_day(F.col("publish_date")).alias("publish_date"),
+            whole_seconds(F.col("duration_in_seconds")).alias("duration_in_seconds"),
+            stat.alias("stat"),
+        )
+    )
+
+    def first_known(c: str) -> Column:
+        return F.min(F.when(F.col(c).isNotNull(), F.struct("seq", c)))[c].alias(c)
+
+    # The last date's rows name the runs that reach it; only their records are gathered.
+    reaching = F.max("seq").over(Window.partitionBy("title", "island")) == F.col("n")
+    runs = rows.withColumn("_reaches", reaching).where("_reaches").groupBy("title", "island").agg(
+        F.max("extraction_date").alias("extraction_date"),
+        first_known("publish_date"),
+        first_known("duration_in_seconds"),
+        F.array_sort(F.collect_list("stat")).alias("video_stats"),
+    )
+    derived = classification_columns(F.col("title"), rules)
+    return runs.select(
+        "*", F.col("extraction_date").alias("run_date"), *[derived[c].alias(c) for c in ATTRIBUTE_COLUMNS]
+    ).select(*HISTORY_COLUMNS)
+
+
 def title_runs(deduped: DataFrame, dates: DataFrame | None = None) -> DataFrame:
     """Unbroken runs of consecutive snapshots per non-NULL title.
 

@@ -104,10 +104,12 @@ def not_stale(quote_ts: Column, fetched_at: Column) -> Column:
 
 
 def quote_pages_to_ticks(
-    pages: DataFrame, holidays: DataFrame, session: Session = DEFAULT_SESSION
+    pages: DataFrame, holidays: DataFrame, session: Session = DEFAULT_SESSION, keep: tuple = ()
 ) -> DataFrame:
     """Clean ticks ``page_id, symbol, datetime, value`` from polled pages.
 
+    ``keep`` names further page columns to carry along.
+
     A page is kept when fetched Monday-Friday, not on a holiday, within the
     session, with status 200, both quote elements present, a finite price
     and a parseable quote time not dated before the fetch date.  Zero prices
@@ -127,6 +129,7 @@ def quote_pages_to_ticks(
         Q.symbol_from_url(F.col("url")).alias("symbol"),
         Q.truncate_to("second", F.col("quote_time")).alias("datetime"),
         "value",
+        *keep,
     )
 
 
@@ -226,6 +229,92 @@ def session_gaps(ticks: DataFrame, session: Session = DEFAULT_SESSION) -> DataFr
     )
 
 
+def polled_trading_days(pages: DataFrame, holidays: DataFrame) -> DataFrame:
+    """``symbol, trade_date``: the trading days from each instrument's first poll to its last."""
+    spans = pages.groupBy(Q.symbol_from_url(F.col("url")).alias("symbol")).agg(
+        F.min(F.to_date("fetched_at")).alias("first_day"), F.max(F.to_date("fetched_at")).alias("last_day")
+    )
+    days = spans.select("symbol", F.explode(F.sequence("first_day", "last_day")).alias("trade_date"))
+    return exclude_holidays(days.where(is_weekday(F.col("trade_date"))), holidays)
+
+
+def gap_runs(ticks: DataFrame, days: DataFrame, longer_than: int = 5, session: Session = DEFAULT_SESSION) -> DataFrame:
+    """Runs of more than ``longer_than`` consecutive session minutes without a tick.
+
+    ``days`` holds the ``symbol, trade_date`` pairs to look at.  Each gets a
+    covered minute just before the session and one just after it, so every gap
+    lies between two neighbouring covered minutes and a day without ticks is one
+    gap.  Repeated minutes are removed before the window, which leaves at most
+    one row per session minute in it.
+    """
+    opening = session.open[0] * 60 + session.open[1]
+    minute = F.hour("datetime") * 60 + F.minute("datetime") - opening
+    covered = (
+        ticks.select("symbol", F.to_date("datetime").alias("trade_date"), minute.alias("minute"))
+        .where(F.col("minute").between(0, session.minutes - 1))
+        .distinct()
+    )
+    edges = days.select("symbol", "trade_date", F.explode(F.array(F.lit(-1), F.lit(session.minutes))).alias("minute"))
+    of_day = Window.partitionBy("symbol", "trade_date").orderBy("minute")
+    neighbours = edges.unionByName(covered).select(
+        "symbol",
+        "trade_date",
+        "minute",
+        F.lag("minute").over(of_day).alias("before"),
+        F.first("minute").over(of_day).alias("first_minute"),
+    )
+    missing = F.col("minute") - F.col("before") - 1
+    # Ticks on a day that is not looked at have no edge before them.
+    gaps = neighbours.where((F.col("first_minute") == -1) & (missing > longer_than))
+
+    def clock(minute: Column) -> Column:
+        total = minute + opening
+        day = F.col("trade_date")
+        return F.make_timestamp_ntz(
+            F.year(day), F.month(day), F.dayofmonth(day), F.floor(total / 60).cast("int"), total % 60, F.lit(0)
+        )
+
+    return gaps.select(
+        "symbol",
+        "trade_date",
+        clock(F.col("before") + 1).alias("gap_start"),
+        clock(F.col("minute") - 1).alias("gap_end"),
+        missing.cast("int").alias("minutes"),
+    )
+
+
+def realised_volatility(ticks: DataFrame, step: int = 5, session: Session = DEFAULT_SESSION) -> DataFrame:
+    """Volatility per instrument and day from prices at marks ``step`` minutes apart.
+
+    The price at a mark is that of the latest tick of the day up to it.  Each
+    tick is counted to the first mark it can price, and the latest one per mark
+    is kept by a partial aggregate.  A mark without a tick of its own repeats the
+    price before it and adds nothing to the sum, so such marks are only counted.
+    Days with fewer than two priced marks give no row.
+    """
+    last_mark = (session.minutes - 1) // step
+    open_second = session.open[0] * 3600 + session.open[1] * 60 + session.open[2]
+    second = F.hour("datetime") * 3600 + F.minute("datetime") * 60 + F.second("datetime")
+    mark = F.greatest(F.ceil((second - open_second) / (step * 60)), F.lit(0)).cast("int")
+    priced = (
+        ticks.where(F.col("value") > 0)
+        .select("symbol", F.to_date("datetime").alias("trade_date"), mark.alias("mark"), "datetime", "page_id", "value")
+        .where(F.col("mark") <= last_mark)
+        .groupBy("symbol", "trade_date", "mark")
+        .agg(F.max_by("value", F.struct("datetime", "page_id")).alias("price"))
+    )
+    before = F.lag("price").over(Window.partitionBy("symbol", "trade_date").orderBy("mark"))
+    steps = priced.withColumn("change", F.log(F.col("price") / before))
+    return (
+        steps.groupBy("symbol", "trade_date")
+        .agg(
+            (last_mark + 1 - F.min("mark")).cast("int").alias("marks"),
+            F.sqrt(F.coalesce(F.sum(F.col("change") * F.col("change")), F.lit(0.0))).alias("volatility"),
+        )
+        .where("marks >= 2")
+    )
+
+
 def value_quantiles(ticks: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate quartiles of tick values per symbol (mergeable sketches)."""
     q = F.percentile_approx("value", [0.25, 0.5, 0.75], accuracy)

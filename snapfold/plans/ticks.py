@@ -20,6 +20,7 @@ from snapfold.session import new_work_dir
 from snapfold.sinks.databases import JdbcTarget, WarehouseTarget, append_jdbc, append_warehouse, to_warehouse_columns
 from snapfold.sinks.files import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS, append_csv_per_partition, append_partitions, overwrite_partitions
 from snapfold.sources.tables import market_holidays, quote_pages, tick_lines
+from snapfold.work import WorkTables
 
 
 def ticks(spark: SparkSession, tables_dir: str, session: T.Session = T.DEFAULT_SESSION) -> DataFrame:
@@ -71,9 +72,7 @@ def filter_weekday_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def filter_stale_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    parsed = parse_quote_timestamp(spark, tables_dir).join(
-        quote_pages(spark, tables_dir).select("page_id", "fetched_at"), "page_id"
-    )
+    parsed = T.parsed_fields(quote_pages(spark, tables_dir))
     return parsed.where(
         F.col("quote_time").isNotNull() & T.not_stale(F.col("quote_time"), F.col("fetched_at"))
     ).select("page_id", "quote_time")
@@ -141,6 +140,17 @@ def tick_session_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.session_gaps(ticks(spark, tables_dir))
 
 
+def tick_gap_runs(spark: SparkSession, tables_dir: str, longer_than: int = 5) -> DataFrame:
+    """Stretches of more than ``longer_than`` session minutes in which an instrument has no tick."""
+    days = T.polled_trading_days(quote_pages(spark, tables_dir), market_holidays(spark, tables_dir))
+    return T.gap_runs(ticks(spark, tables_dir), days, longer_than)
+
+
+def realised_volatility(spark: SparkSession, tables_dir: str, step: int = 5) -> DataFrame:
+    """Each instrument's volatility per day, from prices ``step`` minutes apart; not annualised."""
+    return T.realised_volatility(ticks(spark, tables_dir), step)
+
+
 def approx_tick_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.value_quantiles(ticks(spark, tables_dir))
 
@@ -181,14 +191,15 @@ def read_tick_csv_dir(spark: SparkSession, path: str) -> DataFrame:
 
 def append_tick_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append ticks in two batches (split by fetch time) and read the daily files back."""
-    t = ticks(spark, tables_dir).join(quote_pages(spark, tables_dir).select("page_id", "fetched_at"), "page_id")
+    t = T.quote_pages_to_ticks(
+        quote_pages(spark, tables_dir), market_holidays(spark, tables_dir), keep=("fetched_at",)
+    )
+    t = WorkTables(spark, "tick-batches").store(t, "ticks")  # the pages are parsed once for both batches
     cut = t.agg(F.percentile_approx("fetched_at", 0.5, 10000)).first()[0]
     path = new_work_dir(spark, "tick-csv")
-    if cut is None:
-        append_tick_csv_batch(t.drop("fetched_at"), path)
-    else:
-        append_tick_csv_batch(t.where(F.col("fetched_at") <= F.lit(cut)).drop("fetched_at"), path)
-        append_tick_csv_batch(t.where(F.col("fetched_at") > F.lit(cut)).drop("fetched_at"), path)
+    if cut is not None:
+        append_tick_csv_batch(t.where(F.col("fetched_at") <= F.lit(cut)), path)
+        append_tick_csv_batch(t.where(F.col("fetched_at") > F.lit(cut)), path)
     try:
         return read_tick_csv_dir(spark, path)
     except Exception as exc:

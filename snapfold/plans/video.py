@@ -290,25 +290,76 @@ def top_titles_per_day(spark: SparkSession, tables_dir: str, k: int = 10) -> Dat
     )
 
 
-def daily_view_gains(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _view_gains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each title's change since the preceding snapshot date, ``days`` earlier, if it was listed then."""
     d = deduped(spark, tables_dir).where(F.col("title").isNotNull())
     seq = d.join(F.broadcast(_dates(spark, tables_dir).select("extraction_date", "seq")), "extraction_date")
-    w = Window.partitionBy("title").orderBy("seq")
-    prev = seq.select(
-        "title",
-        "extraction_date",
-        "seq",
-        "view_count",
-        "like_count",
-        F.lag("seq").over(w).alias("prev_seq"),
-        F.lag("view_count").over(w).alias("prev_views"),
-        F.lag("like_count").over(w).alias("prev_likes"),
+    before = F.lag(F.struct("seq", "extraction_date", "view_count", "like_count")).over(
+        Window.partitionBy("title").orderBy("seq")
     )
-    return prev.where(F.col("prev_seq") == F.col("seq") - 1).select(
+    return seq.withColumn("before", before).where(F.col("before.seq") == F.col("seq") - 1).select(
         "title",
         "extraction_date",
-        (F.col("view_count") - F.col("prev_views")).alias("view_gain"),
-        (F.col("like_count") - F.col("prev_likes")).alias("like_gain"),
+        "publish_date",
+        F.datediff("extraction_date", "before.extraction_date").alias("days"),
+        (F.col("view_count") - F.col("before.view_count")).alias("view_gain"),
+        (F.col("like_count") - F.col("before.like_count")).alias("like_gain"),
+    )
+
+
+def daily_view_gains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _view_gains(spark, tables_dir).select("title", "extraction_date", "view_gain", "like_gain")
+
+
+def view_gain_by_age(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typical daily view gain of titles at each age in days since publication.
+
+    The median is exact.  Equal gains of an age are counted first; the middle is
+    then found by a running count over them, so no age's gains are held in memory.
+    """
+    age = F.datediff("extraction_date", H.publish_day(F.col("publish_date")))
+    gains = _view_gains(spark, tables_dir).select(
+        age.alias("age_days"), "title", (F.col("view_gain") / F.col("days")).alias("gain")
+    ).where(F.col("age_days").isNotNull())
+    sizes = gains.groupBy("age_days").agg(
+        F.count(F.lit(1)).alias("gains"), F.count("gain").alias("known"), F.count_distinct("title").alias("titles")
+    )
+    upto = Window.partitionBy("age_days").orderBy("gain").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = gains.where(F.col("gain").isNotNull()).groupBy("age_days", "gain").agg(F.count(F.lit(1)).alias("copies"))
+    ranked = counted.withColumn("upto", F.sum("copies").over(upto)).join(sizes.select("age_days", "known"), "age_days")
+    # Places of the middle two, which are one place when their number is odd.
+    low, high = F.floor((F.col("known") + 1) / 2), F.floor(F.col("known") / 2) + 1
+    holds = lambda place: (F.col("upto") >= place) & (F.col("upto") - F.col("copies") < place)
+    middle = ranked.groupBy("age_days").agg(
+        ((F.max(F.when(holds(low), F.col("gain"))) + F.max(F.when(holds(high), F.col("gain")))) / 2).alias("median_gain")
+    )
+    return sizes.join(middle, "age_days", "left").select("age_days", "gains", "titles", "median_gain")
+
+
+def title_rename_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Titles that vanished at a run beside those first seen at it with the same publish text and duration.
+
+    Every such pair is given; ``history_days`` is the length of the history that
+    the rename cut off.
+    """
+    placed = H.run_positions(deduped(spark, tables_dir), _dates(spark, tables_dir)).where(F.col("title").isNotNull())
+    vanished = placed.where(F.col("run_end") & (F.col("seq") < F.col("n"))).select(
+        F.col("next_date").alias("run_date"),
+        F.col("title").alias("old_title"),
+        F.col("publish_text").alias("publish_date"),
+        F.col("duration").alias("duration_in_seconds"),
+        F.col("stats_days").alias("history_days"),
+        F.col("view_count").alias("old_views"),
+    )
+    new = placed.where("first_seen").select(
+        F.col("extraction_date").alias("run_date"),
+        F.col("title").alias("new_title"),
+        F.col("publish_text").alias("publish_date"),
+        F.col("duration").alias("duration_in_seconds"),
+        F.col("view_count").alias("new_views"),
+    )
+    return vanished.join(new, ["run_date", "publish_date", "duration_in_seconds"]).select(
+        "run_date", "old_title", "new_title", "publish_date", "duration_in_seconds", "history_days", "old_views", "new_views"
     )
 
 
@@ -406,9 +457,8 @@ def _date_list(dates: DataFrame) -> list:
 def cumulative_daily_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Advance the stored history by the latest snapshot date.
 
-    Runs before it are built by the one-pass backfill and stored; the last
-    run is then merged from the stored previous live rows, as a daily job
-    would.  Returns the rows of that run.
+    Only the run before it is built and stored, since a merge reads no other.
+    Returns the rows of the latest run.
     """
     d = deduped(spark, tables_dir)
     numbered = _dates(spark, tables_dir)
@@ -417,14 +467,14 @@ def cumulative_daily_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
         return spark.createDataFrame([], HISTORY)
     path = new_work_dir(spark, "history-daily")
     last = dates[-1]
-    before_last = F.col("extraction_date") < F.lit(last).cast("date")
-    earlier = d.where(before_last)
+    prior = last - _dt.timedelta(days=1)
     if len(dates) > 1:
+        prior = dates[-2]
+        before_last = F.col("extraction_date") < F.lit(last).cast("date")
         earlier_dates = H.snapshot_dates(numbered.where(before_last).select("extraction_date"))
-        write_history(H.fold_history(earlier, dates=earlier_dates), path)
-    prior = dates[-2] if len(dates) > 1 else last - _dt.timedelta(days=1)
+        write_history(H.latest_live_rows(d.where(before_last), earlier_dates), path, many_runs=False)
     run_daily_merge(spark, d, path, last, prior)
-    return read_history(spark, path).where(F.col("run_date") == F.lit(last).cast("date"))
+    return read_run(spark, path, last)
 
 
 def write_insights_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -573,12 +623,11 @@ def view_growth_forecast(spark: SparkSession, tables_dir: str, horizons: int = 3
     """
     d = deduped(spark, tables_dir)
     dates = _dates(spark, tables_dir)
-    live_runs = H.title_runs(d, dates).where(F.col("end_seq") == F.col("n")).select("title", "start_seq")
-    seq = d.where(F.col("title").isNotNull()).join(F.broadcast(dates.select("extraction_date", "seq")), "extraction_date")
-    rows = seq.join(live_runs, "title").where(F.col("seq") >= F.col("start_seq"))
+    rows = H.run_positions(d, dates).where(F.col("title").isNotNull())
     x = F.datediff("extraction_date", F.lit("1970-01-01").cast("date")).cast("double")
     y = F.col("view_count").cast("double")
-    fit = rows.groupBy("title").agg(
+    # A run's rows share the date number before its first row.
+    fit = rows.groupBy("title", (F.col("seq") - F.col("stats_days")).alias("run")).agg(
         F.count(F.lit(1)).alias("points"),
         F.sum(x).alias("sx"),
         F.sum(y).alias("sy"),
@@ -587,7 +636,8 @@ def view_growth_forecast(spark: SparkSession, tables_dir: str, horizons: int = 3
         F.max("extraction_date").alias("last_date"),
         F.min("extraction_date").alias("first_date"),
         F.max_by("view_count", "seq").alias("last_views"),
-    )
+        (F.max("seq") == F.max("n")).alias("is_live"),
+    ).where("is_live")
     n = F.col("points").cast("double")
     denom = n * F.col("sxx") - F.col("sx") * F.col("sx")
     slope = F.when(denom != 0, (n * F.col("sxy") - F.col("sx") * F.col("sy")) / denom).otherwise(F.lit(0.0))
@@ -667,58 +717,61 @@ def read_staging_date(spark: SparkSession, staging_path: str, day: _dt.date) ->
 
 
 def scan_table_for_date(spark: SparkSession, tables_dir: str, day: _dt.date | None = None) -> DataFrame:
-    """Load staging, then read back one date (the latest when none is given) by partition."""
-    path = load_snapshot_staging(spark, tables_dir)
+    """Load one date (the latest when none is given) into staging and read it back by partition."""
     if day is None:
         day = _dates(spark, tables_dir).agg(F.max("extraction_date")).first()[0]
     if day is None:
         return spark.createDataFrame([], STAGING)
+    snaps = video_snapshots(spark, tables_dir)
+    of_day = snaps.where(date_from_file_name(F.col("file_name")) == F.lit(day))
+    path = new_work_dir(spark, "staging-date")
+    overwrite_partitions(S.staging_rows(of_day), path, ["extraction_date"])
     return read_staging_date(spark, path, day)
 
 
-def previous_snapshot_asof(spark: SparkSession, tables_dir: str) -> DataFrame:
+def previous_snapshot_asof(spark: SparkSession, tables_dir: str, rules: TitleRules = DEFAULT_RULES) -> DataFrame:
     """For every run after the first, the previous run's live rows it merges with.
 
     The previous run is the latest earlier snapshot date, skipping calendar
     gaps; its rows are the live ones (non-NULL extraction date).
     """
-    dates = _dates(spark, tables_dir)
-    live = history_rows(spark, tables_dir).where(F.col("extraction_date").isNotNull())
-    nxt = F.broadcast(dates.select(F.col("extraction_date").alias("prior_date"), "next_date"))
-    return (
-        live.join(nxt, F.col("run_date") == F.col("prior_date"))
-        .where(F.col("next_date").isNotNull())
-        .select(
-            F.col("next_date").alias("run_date"),
-            "prior_date",
-            "title",
-            "guest_name",
-            "publish_date",
-            "duration_in_seconds",
-            F.size("video_stats").cast("int").alias("stats_days"),
-            F.element_at("video_stats", -1)["view_count"].alias("last_views"),
-        )
+    live = H.run_positions(deduped(spark, tables_dir), _dates(spark, tables_dir))
+    return live.where(F.col("next_date").isNotNull()).select(
+        F.col("next_date").alias("run_date"),
+        F.col("extraction_date").alias("prior_date"),
+        "title",
+        classification_columns(F.col("title"), rules)["guest_name"].alias("guest_name"),
+        "publish_date",
+        "duration_in_seconds",
+        F.col("stats_days").cast("int").alias("stats_days"),
+        F.col("view_count").alias("last_views"),
     )
 
 
 def order_by_publish_date(spark: SparkSession, tables_dir: str, day: _dt.date | None = None) -> DataFrame:
-    """A run's rows in the order of today's publish text; vanished titles come last.
+    """A run's rows in the order of that day's publish text; vanished titles come last.
 
-    The sort is a distributed range sort, so ordering a large run does not
-    pull it into one task.  Ties are broken by title.
+    The rows are those listed on ``day`` (the latest snapshot date when none is
+    given) and those whose run ended on the date before.  The sort is a
+    distributed range sort, so ordering a large run does not pull it into one
+    task.  Ties are broken by title.
     """
     dates = _dates(spark, tables_dir)
-    if day is None:
-        day = dates.agg(F.max("extraction_date")).first()[0]
-    d = F.lit(day).cast("date")
-    run = history_rows(spark, tables_dir).where(F.col("run_date") == d)
-    today = deduped(spark, tables_dir).where(F.col("extraction_date") == d).select(
-        F.col("title").alias("today_title"), F.col("publish_date").alias("today_publish_text")
-    )
-    # A live row without a title has its own text of today; a vanished one has none.
-    of_today = F.col("title").eqNullSafe(F.col("today_title")) & F.col("extraction_date").isNotNull()
-    joined = run.join(today, of_today, "left")
-    return joined.orderBy(F.col("today_publish_text").asc_nulls_last(), F.col("title").asc_nulls_last()).select(
-        "run_date", "title", "today_publish_text", "publish_date", "extraction_date",
-        F.size("video_stats").cast("int").alias("stats_days"),
+    rows = deduped(spark, tables_dir)
+    if day is not None:
+        dates = H.snapshot_dates(dates.where(F.col("extraction_date") <= F.lit(day)).select("extraction_date"))
+    placed = H.run_positions(rows, dates)
+    listed = F.col("seq") == F.col("n")
+    run = placed.where(listed | ((F.col("seq") == F.col("n") - 1) & F.col("run_end"))).select(
+        F.when(listed, F.col("extraction_date")).otherwise(F.col("next_date")).alias("run_date"),
+        "title",
+        F.when(listed, F.col("publish_text")).alias("today_publish_text"),
+        "publish_date",
+        F.when(listed, F.col("extraction_date")).alias("extraction_date"),
+        # A vanished title's history ends with one more, empty record.
+        F.when(listed, F.col("stats_days")).otherwise(F.col("stats_days") + 1).cast("int").alias("stats_days"),
+    )
+    # Live rows without publish text still come before the vanished ones.
+    return run.orderBy(
+        F.col("today_publish_text").asc_nulls_last(), F.col("extraction_date").isNull(), F.col("title").asc_nulls_last()
     )

@@ -84,8 +84,31 @@ MARKET_HOLIDAYS = _s(
     ("description", StringType()),
 )
 
+# Daily snapshots of channels exported with the video id.
+VIDEO_ID_SNAPSHOTS = _s(
+    ("file_name", StringType()),
+    ("captured_at", TimestampNTZType()),
+    ("video_id", LongType()),
+    ("title", StringType()),
+    ("publish_date", StringType()),
+    ("duration", DoubleType()),
+    ("category", StringType()),
+    ("view_count", LongType()),
+    ("like_count", LongType()),
+)
+
+# What writers reported for the files they landed, one row per written batch.
+LANDING_MANIFEST = _s(
+    ("entry_id", LongType()),
+    ("file_name", StringType()),
+    ("captured_at", TimestampNTZType()),
+    ("rows_written", LongType()),
+)
+
 TABLES = {
     "video_snapshots": VIDEO_SNAPSHOTS,
+    "video_id_snapshots": VIDEO_ID_SNAPSHOTS,
+    "landing_manifest": LANDING_MANIFEST,
     "api_pages": API_PAGES,
     "quote_pages": QUOTE_PAGES,
     "tick_lines": TICK_LINES,

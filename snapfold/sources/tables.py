@@ -66,3 +66,11 @@ def expiry_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def market_holidays(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "market_holidays")
+
+
+def video_id_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "video_id_snapshots")
+
+
+def landing_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "landing_manifest")

@@ -7,16 +7,11 @@ import decimal
 import math
 import os
 from collections import Counter
-from pathlib import Path
 
 import duckdb
 
-TABLES = ["video_snapshots", "api_pages", "quote_pages", "tick_lines", "expiry_files", "market_holidays"]
-SQL_DIR = Path(__file__).resolve().parent.parent / "snapfold" / "plans"
-
-
-def sql_text(name: str) -> str:
-    return (SQL_DIR / f"{name}.sql").read_text()
+from snapfold.plans.statements import statement as sql_text
+from snapfold.schemas import TABLES
 
 
 def duckdb_rows(sql: str, tables_dir: str) -> list:
