@@ -237,11 +237,11 @@ def fold_history(
         publish_day(F.col("publish_date")).alias("publish_date"),
         whole_seconds(F.col("duration_in_seconds")).alias("duration_in_seconds"),
         *[derived[c].alias(c) for c in ATTRIBUTE_COLUMNS],
-        F.array(_stat(F.col("extraction_date"), F.col("view_count"), F.col("like_count"))).alias(
-            "piece"
-        ),
+        _stat(F.col("extraction_date"), F.col("view_count"), F.col("like_count")).alias("piece"),
     )
     if seed is not None:
+        # A seed row brings the list of its earlier records.
+        rows = rows.withColumn("piece", F.array("piece"))
         # A seeded fold recomputes from a known date; the number of dates and
         # the first date are two small scalars, collected once.  Seed-only
         # islands need them to place their tombstones.
@@ -264,6 +264,7 @@ def fold_history(
     run = Window.partitionBy("title", "island").orderBy("seq")
     running = run.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = run.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    records = F.collect_list("piece").over(running)
     history = rows.select(
         "title",
         "seq",
@@ -271,7 +272,7 @@ def fold_history(
         *[F.first(c).over(running).alias(c) for c in ATTRIBUTE_COLUMNS],
         F.first("publish_date", ignorenulls=True).over(running).alias("publish_date"),
         F.first("duration_in_seconds", ignorenulls=True).over(running).alias("duration_in_seconds"),
-        F.flatten(F.collect_list("piece").over(running)).alias("video_stats"),
+        (records if seed is None else F.flatten(records)).alias("video_stats"),
         F.max("seq").over(whole).alias("island_end"),
         F.max("n").over(whole).alias("n"),
         "next_date",

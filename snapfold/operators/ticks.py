@@ -137,8 +137,10 @@ def gate_reasons(pages: DataFrame, holidays: DataFrame, session: Session = DEFAU
     """Each page with ``trade_date`` and the first gate it fails (``'kept'`` if none)."""
     days = broadcast_if_bounded(holiday_dates(holidays).withColumn("is_holiday", F.lit(True)))
     flagged = with_trade_date(pages).join(days, F.col("trade_date") == F.col("holiday_date"), "left")
-    parsed = parsed_fields(flagged)
     fa = F.col("fetched_at")
+    # Only pages that pass the gates before parsing are parsed.
+    usable = is_weekday(fa) & F.col("is_holiday").isNull() & in_session(fa, session) & (F.col("status_code") == 200)
+    parsed = parsed_fields(flagged.withColumn("html", F.when(usable, F.col("html"))))
     reason = (
         F.when(~is_weekday(fa), "weekend")
         .when(F.col("is_holiday").isNotNull(), "holiday")

@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
 from snapfold.functions import quotes as Q
-from snapfold.functions.dates import at_time, is_weekday
+from snapfold.functions.dates import at_time, date_from_file_name, is_weekday
 from snapfold.functions.numbers import parse_grouped_number
 from snapfold.operators import ticks as T
 from snapfold.operators.joins import broadcast_if_bounded
@@ -340,48 +340,33 @@ def union_tick_archive(spark: SparkSession, tables_dir: str, file_name: str | No
     return archived.unionByName(local, allowMissingColumns=True)
 
 
-ARCHIVE_COLUMNS = ["origin", "line_no", "datetime", "value"]
-ARCHIVE_SCHEMA = StructType(
-    [
-        StructField("origin", StringType()),
-        StructField("line_no", LongType()),
-        StructField("datetime", StringType()),
-        StructField("value", StringType()),
-        StructField("file_name", StringType()),
-    ]
+#: An archive has one ``file_date=`` folder for each date in the tick files' names.
+ARCHIVE_LINE = StructType([StructField(c, StringType()) for c in ("file_name", "datetime", "value")])
+ARCHIVE = StructType(
+    [StructField("file_name", StringType()), StructField("origin", StringType()), StructField("line_no", IntegerType())]
+    + ARCHIVE_LINE.fields[1:]
 )
 
 
-def write_archive(rows: DataFrame, path: str) -> None:
-    """Rewrite the archive object (``file_name=<name>`` folder) of every file in ``rows``.
+def dated_archive(rows: DataFrame) -> DataFrame:
+    """``rows`` with the archive folder they go to, spread so that few tasks write each one.
 
-    The ``rebalance`` hint clusters rows by file so each file is written by
-    few tasks, while adaptive execution splits a file that is too large for
-    one task and packs small files together.
+    The ``rebalance`` hint lets adaptive execution split a date that is too large
+    for one task and pack small dates together.
     """
-    ordered = rows.hint("rebalance", "file_name")
-    overwrite_partitions(ordered.select(*ARCHIVE_COLUMNS, "file_name"), path, ["file_name"], fmt="csv", **CSV_WRITE_OPTIONS)
+    return rows.withColumn("file_date", date_from_file_name(F.col("file_name"))).hint("rebalance", "file_date")
 
 
-def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.options(**CSV_READ_OPTIONS).schema(ARCHIVE_SCHEMA).csv(path).select(
-        "file_name", "origin", F.col("line_no").cast("int").alias("line_no"), "datetime", "value"
-    )
+def read_archive(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    return spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path).select(*schema.names)
 
 
 def tick_daily_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rewrite each file's archive with its archived lines followed by its local lines."""
-    lines = tick_lines(spark, tables_dir).select(
-        "file_name", F.col("store").alias("origin"), "line_no", "datetime", "value"
-    )
+    """Rewrite each date's archive with the archived lines of its files and their local lines."""
+    lines = tick_lines(spark, tables_dir).withColumnRenamed("store", "origin").select(*ARCHIVE.names)
     path = new_work_dir(spark, "tick-archive")
-    write_archive(lines, path)
-    return read_archive(spark, path)
-
-
-ARCHIVE_LINE = StructType(
-    [StructField("datetime", StringType()), StructField("value", StringType()), StructField("file_name", StringType())]
-)
+    overwrite_partitions(dated_archive(lines), path, ["file_date"], fmt="csv", **CSV_WRITE_OPTIONS)
+    return read_archive(spark, path, ARCHIVE)
 
 
 def new_archive_lines(archive: DataFrame, local: DataFrame) -> DataFrame:
@@ -402,22 +387,19 @@ def new_archive_lines(archive: DataFrame, local: DataFrame) -> DataFrame:
     return fresh.select(*key, F.explode(F.sequence(F.lit(1), (F.col("local") - F.col("archived")).cast("int"))).alias("copy")).drop("copy")
 
 
-def read_line_archive(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.options(**CSV_READ_OPTIONS).schema(ARCHIVE_LINE).csv(path).select("file_name", "datetime", "value")
-
-
 def rewrite_tick_archive(spark: SparkSession, tables_dir: str, runs: int = 2) -> DataFrame:
     """Run the archive job ``runs`` times; each run appends only lines not yet archived.
 
-    The archive holds ``datetime,value`` lines under one ``file_name=<name>``
-    folder per file, seeded from the table's archived lines.
+    The archive starts with the table's archived lines.
     """
     lines = tick_lines(spark, tables_dir)
     path = new_work_dir(spark, "tick-archive-rewrite")
-    seed = lines.where(F.col("store") == "archive").select("datetime", "value", "file_name")
-    append_partitions(seed, path, ["file_name"], fmt="csv", **CSV_WRITE_OPTIONS)
-    local = lines.where(F.col("store") == "local").select("file_name", "datetime", "value")
+
+    def append(rows: DataFrame) -> None:
+        append_partitions(dated_archive(rows.select(*ARCHIVE_LINE.names)), path, ["file_date"], fmt="csv", **CSV_WRITE_OPTIONS)
+
+    append(lines.where(F.col("store") == "archive"))
+    local = lines.where(F.col("store") == "local").select(*ARCHIVE_LINE.names)
     for _ in range(runs):
-        fresh = new_archive_lines(read_line_archive(spark, path), local)
-        append_partitions(fresh.select("datetime", "value", "file_name"), path, ["file_name"], fmt="csv", **CSV_WRITE_OPTIONS)
-    return read_line_archive(spark, path)
+        append(new_archive_lines(read_archive(spark, path, ARCHIVE_LINE), local))
+    return read_archive(spark, path, ARCHIVE_LINE)

@@ -65,13 +65,13 @@ def append_partitions(df: DataFrame, path: str, partition_cols, fmt: str = "parq
 
 
 def write_csv_per_partition(df: DataFrame, path: str, partition_col: str) -> None:
-    """One CSV file with a header per value of ``partition_col``, replacing earlier files.
+    """CSV files with a header in a folder per value of ``partition_col``, replacing earlier ones.
 
-    Rows are clustered by the partition value first so each partition
-    directory is written by exactly one task into exactly one file.
+    The ``rebalance`` hint brings the rows of a value to one task, which writes
+    one file.  Adaptive execution splits what is too large for one task, so such
+    a value has several files, each with its header.
     """
-    clustered = df.repartition(partition_col).sortWithinPartitions(partition_col)
-    overwrite_partitions(clustered, path, [partition_col], fmt="csv", **CSV_WRITE_OPTIONS)
+    overwrite_partitions(df.hint("rebalance", partition_col), path, [partition_col], fmt="csv", **CSV_WRITE_OPTIONS)
 
 
 def append_csv_per_partition(df: DataFrame, path: str, partition_col: str) -> None:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from snapfold.plans import api, ticks, video
 from snapfold.schemas import SNAPSHOT_CSV, STAGING
-from snapfold.sinks.files import overwrite_partitions
+from snapfold.sinks.files import CSV_READ_OPTIONS, overwrite_partitions, write_csv_per_partition
 from snapfold.sources.files import read_snapshot_csv
 
 # Made-up snapshot rows with awkward text for the test.
@@ -37,6 +37,22 @@ def test_snapshot_csv_round_trip(spark, tmp_path):
     assert len(files) == 1
 
 
+def test_a_large_day_is_written_by_several_tasks(spark, tmp_path):
+    days = F.when(F.col("id") < 10, "2025-01-01").otherwise("2025-01-02").cast("date").alias("day")
+    rows = spark.range(0, 40000, 1, 8).select(F.sha2(F.col("id").cast("string"), 256).alias("text"), days)
+    limit = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "200000")
+    try:
+        write_csv_per_partition(rows, str(tmp_path / "days"), "day")
+    finally:
+        spark.conf.set(limit, before)
+    assert len(glob.glob(f"{tmp_path}/days/day=2025-01-01/*.csv")) == 1
+    assert len(glob.glob(f"{tmp_path}/days/day=2025-01-02/*.csv")) > 1
+    back = spark.read.options(**CSV_READ_OPTIONS).schema("text string, day date").csv(str(tmp_path / "days"))
+    assert back.exceptAll(rows).isEmpty() and rows.exceptAll(back).isEmpty()
+
+
 def test_snapshot_directory_scan(spark, tmp_path):
     rows = spark.createDataFrame(AWKWARD, SNAPSHOT_CSV)
     both = rows.withColumn("file_name", F.lit("vid_data_2025-01-01.csv")).unionByName(
