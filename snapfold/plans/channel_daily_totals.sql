@@ -1,29 +1,5 @@
 -- Channel totals per snapshot date over deduplicated rows.
-WITH accepted AS (
-    SELECT file_name, max(captured_at) AS captured_at
-    FROM video_snapshots
-    WHERE hour(captured_at) = 23 AND minute(captured_at) <= 5
-    GROUP BY file_name
-), staging AS (
-    SELECT v.title, v.publish_date, v.duration AS duration_in_seconds, v.view_count, v.like_count,
-           try_strptime(split_part(list_last(string_split(v.file_name, '_')), '.', 1), '%Y-%m-%d')::DATE AS extraction_date
-    FROM video_snapshots v JOIN accepted a USING (file_name, captured_at)
-), dd AS (
-    SELECT title, publish_date, duration_in_seconds, view_count, like_count, extraction_date
-    FROM (
-        SELECT *, row_number() OVER (
-            PARTITION BY title, extraction_date
-            ORDER BY publish_date ASC NULLS LAST, view_count DESC NULLS LAST,
-                     like_count DESC NULLS LAST, duration_in_seconds DESC NULLS LAST) AS rn
-        FROM staging
-    ) WHERE rn = 1
-), dates AS (
-    SELECT extraction_date,
-           row_number() OVER (ORDER BY extraction_date) AS seq,
-           lead(extraction_date) OVER (ORDER BY extraction_date) AS next_date,
-           count(*) OVER () AS n
-    FROM (SELECT DISTINCT extraction_date FROM staging WHERE extraction_date IS NOT NULL)
-)
+WITH dd AS (SELECT * FROM @dedup_snapshot_titles)
 SELECT extraction_date,
        count(*) AS titles,
        sum(view_count) AS views,

@@ -1,14 +1,5 @@
 -- Greatest earlier snapshot date, or the day before when there is none.
-WITH accepted AS (
-    SELECT file_name, max(captured_at) AS captured_at
-    FROM video_snapshots
-    WHERE hour(captured_at) = 23 AND minute(captured_at) <= 5
-    GROUP BY file_name
-), staging AS (
-    SELECT v.title, v.publish_date, v.duration AS duration_in_seconds, v.view_count, v.like_count,
-           try_strptime(split_part(list_last(string_split(v.file_name, '_')), '.', 1), '%Y-%m-%d')::DATE AS extraction_date
-    FROM video_snapshots v JOIN accepted a USING (file_name, captured_at)
-)
+WITH staging AS (SELECT * FROM @snapshot_csv_to_staging)
 SELECT extraction_date,
        coalesce(lag(extraction_date) OVER (ORDER BY extraction_date),
                 (extraction_date - INTERVAL 1 DAY)::DATE) AS prior_date

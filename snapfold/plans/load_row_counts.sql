@@ -1,13 +1,5 @@
 -- Rows reported per snapshot file (winning capture) and per local tick file (usable lines).
-WITH clean AS (
-    SELECT store, file_name, line_no,
-           CASE WHEN regexp_full_match(datetime, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
-                THEN try_strptime(datetime, '%Y-%m-%d %H:%M:%S') END AS datetime,
-           CASE WHEN regexp_full_match(value, '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*')
-                 AND isfinite(try_cast(value AS DOUBLE))
-                THEN try_cast(value AS DOUBLE) END AS value
-    FROM tick_lines
-), accepted AS (
+WITH clean AS (SELECT * FROM @clean_tick_rows), accepted AS (
     SELECT file_name, max(captured_at) AS captured_at FROM video_snapshots
     WHERE hour(captured_at) = 23 AND minute(captured_at) <= 5 GROUP BY file_name
 ), snaps AS (

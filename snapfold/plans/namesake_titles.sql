@@ -1,14 +1,5 @@
 -- Titles carried by more than one staging row of a date.
-WITH accepted AS (
-    SELECT file_name, max(captured_at) AS captured_at
-    FROM video_snapshots
-    WHERE hour(captured_at) = 23 AND minute(captured_at) <= 5
-    GROUP BY file_name
-), staging AS (
-    SELECT v.title, v.publish_date, v.duration AS duration_in_seconds, v.view_count, v.like_count,
-           try_strptime(split_part(list_last(string_split(v.file_name, '_')), '.', 1), '%Y-%m-%d')::DATE AS extraction_date
-    FROM video_snapshots v JOIN accepted a USING (file_name, captured_at)
-)
+WITH staging AS (SELECT * FROM @snapshot_csv_to_staging)
 SELECT title, extraction_date, count(*) AS rows,
        count(DISTINCT publish_date) AS distinct_publish,
        count(*) - count(DISTINCT (title, publish_date, duration_in_seconds, view_count, like_count, extraction_date)) AS exact_repeats

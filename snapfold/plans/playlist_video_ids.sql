@@ -8,10 +8,5 @@ WITH playlists AS (
     SELECT run_id, page_token, (i - 1)::INTEGER AS position, j.items[i].snippet.resourceId.videoId AS video_id,
            j.nextPageToken IS NULL AS last_page
     FROM (SELECT *, unnest(generate_series(1, len(j.items))) AS i FROM playlists)
-), details AS (
-    SELECT * FROM (
-        SELECT *, row_number() OVER (PARTITION BY run_id, video_id ORDER BY page_id, item_pos) AS rn
-        FROM records WHERE video_id IS NOT NULL
-    ) WHERE rn = 1
 )
 SELECT run_id, page_token, position, video_id, last_page FROM listed

@@ -1,6 +1,5 @@
 -- Clean ticks of pages passing every calendar, status, parse and staleness gate.
-WITH holidays AS (SELECT DISTINCT holiday_date FROM market_holidays WHERE holiday_date IS NOT NULL),
-fields AS (
+WITH holidays AS (SELECT DISTINCT holiday_date FROM market_holidays WHERE holiday_date IS NOT NULL), fields AS (
     SELECT page_id, url, fetched_at, status_code,
            CASE WHEN html IS NOT NULL AND regexp_matches(html, '<div[^>]*\sclass="px-val lg"[^>]*>') THEN regexp_extract(html, '<div[^>]*\sclass="px-val lg"[^>]*>(.*?)</div>', 1) END AS price_text,
            CASE WHEN html IS NOT NULL AND regexp_matches(html, '<div[^>]*\sclass="px-time"[^>]*>') THEN regexp_extract(html, '<div[^>]*\sclass="px-time"[^>]*>(.*?)</div>', 1) END AS time_text

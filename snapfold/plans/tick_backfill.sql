@@ -1,12 +1,4 @@
 -- Usable local tick lines of every local file.
-WITH clean AS (
-    SELECT store, file_name, line_no,
-           CASE WHEN regexp_full_match(datetime, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
-                THEN try_strptime(datetime, '%Y-%m-%d %H:%M:%S') END AS datetime,
-           CASE WHEN regexp_full_match(value, '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*')
-                 AND isfinite(try_cast(value AS DOUBLE))
-                THEN try_cast(value AS DOUBLE) END AS value
-    FROM tick_lines
-)
+WITH clean AS (SELECT * FROM @clean_tick_rows)
 SELECT file_name, line_no, datetime, value FROM clean
 WHERE store = 'local' AND datetime IS NOT NULL AND value IS NOT NULL
