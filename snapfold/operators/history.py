@@ -358,35 +358,33 @@ def latest_live_rows(deduped: DataFrame, dates: DataFrame, rules: TitleRules = D
     """The history's live rows of the last date in ``dates``, one list per title.
 
     Equal to those rows of :func:`fold_history`, which builds a list for every
-    earlier run as well.
+    earlier run as well.  A title's days are gathered once, at most one per
+    date; those of its last run are the ones from which every later date follows.
     """
-    stat = _stat(F.col("extraction_date"), F.col("view_count"), F.col("like_count"))
-    rows = _islands(
-        _sequenced(deduped, dates).select(
-            "title",
-            "seq",
-            "n",
-            "extraction_date",
-            publish_day(F.col("publish_date")).alias("publish_date"),
-            whole_seconds(F.col("duration_in_seconds")).alias("duration_in_seconds"),
-            stat.alias("stat"),
-        )
+    day = F.struct(
+        "seq",
+        publish_day(F.col("publish_date")).alias("publish_date"),
+        whole_seconds(F.col("duration_in_seconds")).alias("duration_in_seconds"),
+        _stat(F.col("extraction_date"), F.col("view_count"), F.col("like_count")).alias("stat"),
     )
-
-    def first_known(c: str) -> Column:
-        return F.min(F.when(F.col(c).isNotNull(), F.struct("seq", c)))[c].alias(c)
-
-    # The last date's rows name the runs that reach it; only their records are gathered.
-    reaching = F.max("seq").over(Window.partitionBy("title", "island")) == F.col("n")
-    runs = rows.withColumn("_reaches", reaching).where("_reaches").groupBy("title", "island").agg(
-        F.max("extraction_date").alias("extraction_date"),
-        first_known("publish_date"),
-        first_known("duration_in_seconds"),
-        F.array_sort(F.collect_list("stat")).alias("video_stats"),
+    # Rows without a title never continue one another.
+    alone = F.when(F.col("title").isNull(), F.col("seq")).alias("alone")
+    titles = _sequenced(deduped, dates).groupBy("title", alone).agg(
+        F.array_sort(F.collect_list(day)).alias("days"), F.max("n").alias("n")
     )
+    unbroken = F.filter("days", lambda d, i: d["seq"] == F.col("n") - F.size("days") + 1 + i)
+    runs = titles.select("title", unbroken.alias("run")).where(F.size("run") > 0)
+    first_known = lambda c: F.get(F.array_compact(F.col("run")[c]), 0)
     derived = classification_columns(F.col("title"), rules)
+    last_date = F.element_at("run", -1)["stat"]["extraction_date"]
     return runs.select(
-        "*", F.col("extraction_date").alias("run_date"), *[derived[c].alias(c) for c in ATTRIBUTE_COLUMNS]
+        last_date.alias("run_date"),
+        "title",
+        *[derived[c].alias(c) for c in ATTRIBUTE_COLUMNS],
+        first_known("publish_date").alias("publish_date"),
+        first_known("duration_in_seconds").alias("duration_in_seconds"),
+        last_date.alias("extraction_date"),
+        F.col("run.stat").alias("video_stats"),
     ).select(*HISTORY_COLUMNS)
 
 
