@@ -3,12 +3,14 @@
 Every whole text gets a few counts.  Documents that fail the fixed rules are
 rejected.  For the others, a minimum-covariance-determinant estimate of their
 transformed statistics is fitted for each language and source over all its
-documents, and documents far from it by Mahalanobis distance are rejected.
+documents, and documents far from it by Mahalanobis distance are rejected.  The
+fewer documents a group has, the more its estimate leans on what all groups share.
 """
 
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -41,8 +43,11 @@ CORE_SHARE = 0.75
 #: Squared distance beyond which a document is rejected.  Of the chi-square
 #: distribution with six degrees of freedom, 3 in a million lie beyond it.
 CUT = 35.5
-#: Groups with fewer documents use the estimate of all documents together.
-MIN_GROUP = 100
+#: What all groups share counts as this many documents of each group: in its
+#: covariance, and in its centre, where one is enough to keep a lone document
+#: from vouching for itself.
+SHARED_SPREAD = 100
+SHARED_CENTRE = 1
 STEPS = 6
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -107,7 +112,7 @@ def base_failed(rules: Column) -> Column:
     return (rules["n_words"] < MIN_WORDS) | (100 * rules["n_repeat_words"] > MAX_REPEAT_PERCENT * rules["n_words"])
 
 
-_ESTIMATE = "lang string, source string, n bigint, centre array<double>, inverse array<double>, log_det double"
+_ESTIMATE = "lang string, source string, centre array<double>, inverse array<double>"
 
 
 def _distance(x: Column, centre: Column, inverse: Column) -> Column:
@@ -126,46 +131,65 @@ def _sums() -> list[Column]:
     return [F.count(F.lit(1)).alias("n"), first.alias("first"), second.alias("second")]
 
 
-def _solve(sums: DataFrame) -> DataFrame:
-    """Centre and inverse covariance of each group from its sums."""
-    floors = np.array(list(STATISTICS.values())) ** 2
+@dataclass(frozen=True)
+class Shared:
+    """What all groups have in common: their mean, and the covariance within them."""
+
+    centre: np.ndarray
+    spread: np.ndarray
+
+
+def _shared(sums: DataFrame) -> Shared | None:
+    """Put the sums of all groups together; None if there are no documents."""
+    p = len(STATISTICS)
+    first, second, n = F.col("first"), F.col("second"), F.col("n")
+    total = sums.agg(
+        F.sum("n").alias("n"),
+        F.count(F.lit(1)).alias("groups"),
+        F.array(*[F.sum(first[i]) for i in range(p)]).alias("first"),
+        F.array(*[F.sum(second[i * p + j] - first[i] * first[j] / n) for i in range(p) for j in range(p)]).alias("within"),
+    ).first()
+    if not total.n:
+        return None
+    within = np.array(total.within).reshape(p, p) / max(total.n - total.groups, 1)
+    return Shared(np.array(total["first"]) / total.n, within)
+
+
+def _solve(sums: DataFrame, shared: Shared | None) -> DataFrame:
+    """Centre and inverse covariance of each group from its sums and what all groups share."""
+    floors = np.diag(np.array(list(STATISTICS.values())) ** 2)
     p = len(floors)
 
     def run(batches):
         for group in batches:
+            if not len(group):
+                continue
             n = group["n"].to_numpy(float)[:, None]
-            centre = np.stack(group["first"].to_list()) / n if len(group) else np.zeros((0, p))
-            second = (np.stack(group["second"].to_list()) / n if len(group) else np.zeros((0, p * p))).reshape(-1, p, p)
-            cov = second - centre[:, :, None] * centre[:, None, :]
-            cov = (cov + cov.transpose(0, 2, 1)) / 2 + np.diag(floors)
-            yield pd.DataFrame(
-                {
-                    "lang": group["lang"],
-                    "source": group["source"],
-                    "n": group["n"],
-                    "centre": list(centre),
-                    "inverse": list(np.linalg.inv(cov).reshape(-1, p * p)),
-                    "log_det": np.linalg.slogdet(cov)[1],
-                }
-            )
+            first = np.stack(group["first"].to_list())
+            second = np.stack(group["second"].to_list()).reshape(-1, p, p)
+            scatter = second - first[:, :, None] * first[:, None, :] / n[:, :, None]
+            cov = (scatter + SHARED_SPREAD * shared.spread) / (n[:, :, None] - 1 + SHARED_SPREAD)
+            cov = (cov + cov.transpose(0, 2, 1)) / 2 + floors
+            centre = (first + SHARED_CENTRE * shared.centre) / (n + SHARED_CENTRE)
+            inverse = np.linalg.inv(cov).reshape(-1, p * p)
+            yield pd.DataFrame({"lang": group["lang"], "source": group["source"], "centre": list(centre), "inverse": list(inverse)})
 
     return sums.mapInPandas(run, _ESTIMATE)
 
 
-def robust_estimates(spark: SparkSession, stats: DataFrame) -> DataFrame:
+def robust_estimates(spark: SparkSession, stats: DataFrame) -> tuple[DataFrame, Shared | None]:
     """Minimum-covariance-determinant estimates from ``stats`` (lang, source, x).
 
-    One row per language and source, and one with both null for all documents.
-    Each group starts from its medians and median deviations; then, step by
-    step, it is fitted anew to the share of its documents that lie nearest to
-    the last fit, which never raises the determinant.  Every document takes
-    part in every step, through partial sums.
+    One row per language and source, and what all groups share.  Each group
+    starts from its medians and median deviations; then, step by step, it is
+    fitted anew to the share of its documents that lie nearest to the last fit.
+    Every document takes part in every step, through partial sums.  A group of
+    any size has its own centre; its covariance is a mean of its own and the
+    shared one, weighted by the number of its documents.
     """
     p = len(STATISTICS)
     work = WorkTables(spark, "robust-estimates")
-    # every document counts for its own group and for all together
-    groups = F.array(F.struct("lang", "source"), F.struct(F.lit(None).cast("string").alias("lang"), F.lit(None).cast("string").alias("source")))
-    rows = work.store(stats.select(F.explode(groups).alias("g"), "x").select("g.*", "x"), "rows")
+    rows = work.store(stats.select("lang", "source", "x"), "rows")
     keys = ["lang", "source"]
     same = lambda a, b: a["lang"].eqNullSafe(b["lang"]) & a["source"].eqNullSafe(b["source"])
 
@@ -173,39 +197,39 @@ def robust_estimates(spark: SparkSession, stats: DataFrame) -> DataFrame:
     middle = broadcast_if_bounded(middle)
     spread = (
         rows.alias("r").join(middle.alias("m"), same(rows, middle)).groupBy("r.lang", "r.source", "m")
-        .agg(F.count(F.lit(1)).alias("n"), *[F.percentile_approx(F.abs(F.col("x")[i] - F.col("m")[i]), 0.5).alias(f"s{i}") for i in range(p)])
+        .agg(*[F.percentile_approx(F.abs(F.col("x")[i] - F.col("m")[i]), 0.5).alias(f"s{i}") for i in range(p)])
     )
     deviation = lambda i: 1.4826 * F.col(f"s{i}")
     floors = list(STATISTICS.values())
     estimate = spread.select(
-        *keys, "n", F.col("m").alias("centre"),
+        *keys, F.col("m").alias("centre"),
         F.array(*[1 / (deviation(i) ** 2 + floors[i] ** 2) if i == j else F.lit(0.0) for i in range(p) for j in range(p)]).alias("inverse"),
-        F.lit(0.0).alias("log_det"),
     )
-    for _ in range(STEPS):
-        fit = broadcast_if_bounded(estimate.select(*keys, "centre", "inverse"))
+    for step in range(STEPS):
+        fit = broadcast_if_bounded(estimate)
         away = rows.join(fit, same(rows, fit)).select(rows["lang"], rows["source"], "x", _distance(F.col("x"), F.col("centre"), F.col("inverse")).alias("d"))
         core = broadcast_if_bounded(away.groupBy(*keys).agg(F.percentile_approx("d", CORE_SHARE, 1000).alias("most")))
         inner = away.join(core, same(away, core)).where("d <= most").select(away["lang"], away["source"], "x")
-        estimate = _solve(inner.groupBy(*keys).agg(*_sums()))
-    return work.store(estimate, "estimate")
+        sums = work.store(inner.groupBy(*keys).agg(*_sums()), f"sums-{step}")
+        shared = _shared(sums)
+        estimate = _solve(sums, shared)
+    return work.store(estimate, "estimate"), shared
 
 
-def with_distance(counted: DataFrame, estimates: DataFrame, name: str = "rules") -> DataFrame:
+def with_distance(counted: DataFrame, estimates: DataFrame, shared: Shared | None, name: str = "rules") -> DataFrame:
     """Add ``_distance``: how far each document is from its group's estimate.
 
-    A group with too few documents, or none that passed the fixed rules, is
-    held against all documents together.
+    A group of which no document passed the fixed rules has none, and is held
+    against what the others share.
     """
+    if shared is None:
+        return counted.withColumn("_distance", F.lit(0.0))
     own = broadcast_if_bounded(
-        estimates.where(F.col("n") >= MIN_GROUP * CORE_SHARE).where("lang IS NOT NULL OR source IS NOT NULL")
-        .select(F.col("lang").alias("_lang"), F.col("source").alias("_source"), F.struct("centre", "inverse").alias("_own"))
+        estimates.select(F.col("lang").alias("_lang"), F.col("source").alias("_source"), F.struct("centre", "inverse").alias("_own"))
     )
-    pooled = estimates.where("lang IS NULL AND source IS NULL").select("centre", "inverse").first()
-    if pooled is None:
-        return counted.withColumn("_distance", F.lit(0.0))
     matched = counted.join(own, F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source")), "left")
-    use = F.coalesce("_own", F.struct(F.lit(pooled.centre).alias("centre"), F.lit(pooled.inverse).alias("inverse")))
+    inverse = np.linalg.inv(shared.spread + np.diag(np.array(list(STATISTICS.values())) ** 2)).ravel()
+    use = F.coalesce("_own", F.struct(F.lit(shared.centre.tolist()).alias("centre"), F.lit(inverse.tolist()).alias("inverse")))
     return matched.withColumn("_distance", _distance(F.col(name)["x"], use["centre"], use["inverse"])).drop("_lang", "_source", "_own")
 
 
@@ -223,7 +247,7 @@ def judge_documents(spark: SparkSession, docs: DataFrame, carry: list[str] | Non
     work = WorkTables(spark, "quality-rules")
     counted = work.store(with_counts(docs, needed, name), "counted")
     passed = counted.where(~base_failed(F.col(name))).select("lang", "source", F.col(f"`{name}`.x").alias("x"))
-    judged = with_distance(counted, robust_estimates(spark, passed), name)
+    judged = with_distance(counted, *robust_estimates(spark, passed), name)
     failed, rules = base_failed(F.col(name)), F.col(name)
     verdict = F.struct(
         *[rules[c].alias(c) for c in COUNTS], failed.alias("base_failed"), F.col("_distance").alias("distance"),

@@ -44,6 +44,19 @@ def test_outliers_of_a_source_are_rejected(spark, documents):
     assert rejected == {1000 + i for i in range(20)} | {2000, 2001, 2002, 2003}
 
 
+def test_small_sources_have_their_own_centre(spark, documents):
+    rng = random.Random(7)
+    docs = documents([(i, prose(rng, rng.randint(60, 300))) for i in range(300)])
+    for first, n in ((1000, 90), (2000, 8)):
+        shouted = [(first + i, prose(rng, 100).upper()) for i in range(n)]
+        docs = docs.unionByName(documents(shouted, source=f"capitals-{n}"))
+    # a few documents of a small source that depart from it
+    mixed = [(3000 + i, prose(rng, 100)) for i in range(20)] + [(3100 + i, " # $ ".join(prose(rng, 100).upper().split())) for i in range(2)]
+    docs = docs.unionByName(documents(mixed, source="mixed"))
+    rejected = {r.doc_id for r in quality_rules.judge_documents(spark, docs, carry=["doc_id"]).collect() if not r.rules.kept}
+    assert rejected == {3100, 3101}
+
+
 def test_no_rows_and_nulls_everywhere(spark, documents):
     assert quality_rules.judge_documents(spark, documents([])).count() == 0
     docs = documents([(None, None), (None, None)], lang=None, source=None)
