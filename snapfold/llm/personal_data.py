@@ -2,8 +2,8 @@
 
 E-mail addresses, IP addresses, card numbers and phone numbers have fixed
 forms.  They are also the seeds from which further identifiers are learnt: the
-words in front of a seed form a pattern, patterns and the strings they precede
-form a graph, and a few rounds of scoring tell which patterns mostly introduce
+words around a seed form patterns, patterns and the strings they stand with
+form a graph, and a few rounds of scoring tell which patterns mostly go with
 identifiers.  Numbers behind those are reported too, whatever their form.
 """
 
@@ -30,9 +30,17 @@ NUMBER = r"(?<![0-9A-Za-z])[A-Za-z]{0,4}+[0-9](?:[\x20./()-]{0,2}+[0-9])++"
 MIN_DIGITS = 5
 
 KINDS = ["email", "ip", "card", "phone"]
-#: Characters in front of a number that its pattern is taken from, and the words of a pattern.
+#: Characters on each side of a number that its patterns are taken from.
 CONTEXT_CHARS = 60
-PATTERN = r"([^\s]+\s+[^\s]+)\s*[+(\[\"'#]*$"
+_OPENING = r"\s*[+(\[\"'#]*$"
+#: What forms a pattern in front of a number: one word, two words, or all that its line has there.
+BEFORE = {
+    "word": rf"(\S+){_OPENING}",
+    "words": rf"(\S+\s+\S+){_OPENING}",
+    "line": rf"\n[^\S\n]*(\S[^\n]*?)[^\S\n]*[+(\[\"'#]*$",
+}
+#: And behind it.
+AFTER = {"next": r"^\W*(\w\S*)", "nexts": r"^\W*(\w\S*\s+\S+)"}
 #: A pattern is trusted from this many different seeds and this mean score on.
 MIN_SEEDS = 5
 TRUST = 0.8
@@ -56,10 +64,21 @@ def fixed_forms(text: Column) -> dict[str, Column]:
     }
 
 
+def patterns_around(number: Column) -> Column:
+    """The different patterns that a number stands in, each with its kind in front."""
+    # the start of a text is the start of a line
+    first = number["start"] == F.length(number["before"])
+    before = F.when(first, F.concat(F.lit("\n"), number["before"])).otherwise(number["before"])
+    texts = {k: F.regexp_extract(before, p, 1) for k, p in BEFORE.items()}
+    texts |= {k: F.regexp_extract(number["after"], p, 1) for k, p in AFTER.items()}
+    named = [F.when(t != "", F.concat(F.lit(f"{k} "), F.lower(F.regexp_replace(t, r"\s+", " ")))) for k, t in texts.items()]
+    return F.array_compact(F.array(*named))
+
+
 def trusted_patterns(spark: SparkSession, mentions: DataFrame, work: WorkTables) -> DataFrame:
     """The patterns that mostly introduce identifiers.
 
-    ``mentions`` has (pattern, number, seed), one row per place.  A number scores
+    ``mentions`` has (pattern, number, seed), one row per place and pattern.  A number scores
     1 if it is a seed, else the best score of its patterns so far; a pattern
     scores the mean of its different numbers.  Rounds pass scores along, so a
     pattern can earn trust by numbers that trusted patterns introduced.
@@ -115,15 +134,14 @@ def find_identifiers(
         .select(
             "row",
             F.struct(F.col("n.start").alias("start"), F.col("n.end").alias("end")).alias("span"),
-            F.lower(F.regexp_replace(F.regexp_extract("n.before", PATTERN, 1), r"\s+", " ")).alias("pattern"),
+            F.explode(patterns_around(F.col("n"))).alias("pattern"),
             _digits(F.col("n.found")).alias("number"),
             F.exists("known", lambda k: (k["start"] < F.col("n.end")) & (F.col("n.start") < k["end"])).alias("seed"),
         )
-        .where("pattern <> ''")
     )
     places = work.store(places, "places")
     trusted = trusted_patterns(spark, places.select("pattern", "number", "seed"), work)
-    context = places.where("NOT seed").join(trusted, "pattern", "left_semi").groupBy("row").agg(F.collect_list("span").alias("context"))
+    context = places.where("NOT seed").join(trusted, "pattern", "left_semi").groupBy("row").agg(F.collect_set("span").alias("context"))
     context = broadcast_if_bounded(context)
     none = F.array().cast("array<struct<start:int,end:int>>")
     all_kinds = [*[F.col(k) for k in KINDS], F.array_sort(F.coalesce("context", none)).alias("context")]

@@ -118,7 +118,7 @@ def find_secrets(docs: DataFrame, name: str = "secrets") -> DataFrame:
     """Add struct column ``name`` with the spans of the secrets in every text.
 
     One array each for assign, access, hex and random, of (start, end, found,
-    before) in code points, end exclusive.  A null text counts as empty; a
+    before, after) in code points, end exclusive.  A null text counts as empty; a
     column called ``name`` is replaced.
     """
     text = F.coalesce(F.col("text"), F.lit(""))

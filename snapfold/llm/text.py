@@ -36,12 +36,12 @@ def ascii_lower(text: Column) -> Column:
 def matches(text: Column, pattern: str, context: int = 0) -> Column:
     """The leftmost non-overlapping matches of ``pattern`` with their places.
 
-    An array of (start, end, found, before) in code points, ``end`` exclusive;
-    ``before`` has up to ``context`` characters in front of the match, back to
-    the match before it.  The pattern must not match the empty string.
+    An array of (start, end, found, before, after) in code points, ``end``
+    exclusive; ``before`` and ``after`` have up to ``context`` characters around
+    the match, as far as the matches next to it.  The pattern must not match the empty string.
     """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    none = F.array().cast("array<struct<start:int,end:int,found:string,before:string>>")
+    none = F.array().cast("array<struct<start:int,end:int,found:string,before:string,after:string>>")
 
     def place(acc: Column, pair: Column) -> Column:
         start = acc["at"] + F.length(pair["gap"])
@@ -56,6 +56,7 @@ def matches(text: Column, pattern: str, context: int = 0) -> Column:
                         end.alias("end"),
                         pair["found"].alias("found"),
                         (F.substring(pair["gap"], -context, context) if context else F.lit("")).alias("before"),
+                        (F.substring(pair["next"], 1, context) if context else F.lit("")).alias("after"),
                     )
                 ),
             ).alias("spans"),
@@ -64,7 +65,9 @@ def matches(text: Column, pattern: str, context: int = 0) -> Column:
     # The pieces between matches come in the same order as the matches; the
     # last piece has no match after it.
     gaps = F.split(text, pattern, -1)
-    pairs = F.arrays_zip(F.slice(gaps, 1, F.size(found)).alias("gap"), found.alias("found"))
+    pairs = F.arrays_zip(
+        F.slice(gaps, 1, F.size(found)).alias("gap"), found.alias("found"), F.slice(gaps, 2, F.size(found)).alias("next")
+    )
     walked = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), none.alias("spans")), place)["spans"]
     return F.when(F.size(found) > 0, walked).otherwise(none)
 

@@ -54,6 +54,17 @@ def test_contexts_discover_other_numbers(spark, documents):
     assert got == {**{i: [] for i in range(12)}, 12: ["555 77139"], 13: [], 14: []}
 
 
+def test_one_word_labels_discover_other_numbers(spark, documents):
+    names = "Ross Bell Hunt Lane Shaw Wood Park Dean".split()
+    seeds = [f"Anna {n}\nPhone: +1 (555) 010-{i:04d}" for i, n in enumerate(names)]
+    seeds += [f"Fax +1 (555) 020-{i:04d}\n{n}" for i, n in enumerate(names)]
+    seeds += [f"{n} +1 (555) 030-{i:04d} (mobile)" for i, n in enumerate(names)]
+    others = ["Tom Reed\nPhone: 0151 234567", "Fax 0151 765432", "Reed 0151 222333 (mobile)", "sold 81734 units", "81734"]
+    rows = personal_data.find_identifiers(spark, documents(enumerate(seeds + others))).collect()
+    got = {r.doc_id - len(seeds): [r.text[s.start : s.end] for s in r.personal.context] for r in rows}
+    assert [got[i] for i in range(len(others))] == [["0151 234567"], ["0151 765432"], ["0151 222333"], [], []]
+
+
 def test_redaction(spark, documents):
     docs = documents([(1, "Mail a@b.cd, c@d.ef!"), (2, "Clean."), (3, None), (3, "1.2.3.4")])
     got = sorted(((r.doc_id, r.text, r.n_chars) for r in personal_data.redact_identifiers(spark, docs).collect()), key=str)
