@@ -20,6 +20,8 @@ INLINE = set(
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose text is never shown as text.
 HIDDEN = set("script style noscript template head svg iframe object textarea select button canvas audio video".split())
+#: Elements that can stand in a head; any other one, or text, ends a head that is still open.
+IN_HEAD = set("base link meta title style script noscript template".split())
 #: An element that starts closes an open one of these, up to the given bound.
 CLOSES = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -80,6 +82,11 @@ class PageTree(HTMLParser):
             self.blocks.append((self._open[-1], text))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self._hidden == ["head"]:
+            if tag in ("html", "head"):
+                return
+            if tag not in IN_HEAD:
+                self._hidden.clear()
         if self._hidden or tag in HIDDEN:
             if tag not in VOID:
                 # a page whose head is never closed still has a body
@@ -123,7 +130,11 @@ class PageTree(HTMLParser):
             if tag in self._hidden:
                 while self._hidden.pop() != tag:
                     pass
-            return
+                return
+            # the end of an element around a hidden one ends that too
+            if not any(self.tags[node] == tag for node in self._open):
+                return
+            self._hidden.clear()
         if tag in INLINE:
             self._links = max(0, self._links - (tag == "a"))
             return
@@ -135,6 +146,8 @@ class PageTree(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if self._hidden == ["head"] and data.strip():
+            self._hidden.clear()
         if not self._hidden:
             self._text.append(data)
             if self._links:

@@ -49,6 +49,18 @@ def test_a_page_with_everything_around_the_article(spark, trees):
     assert got[0] == (1, want) and got[1:3] == [(2, ""), (3, "")] and len(got) == 5
 
 
+def test_hidden_elements_left_open():
+    pages = {
+        "<html><head><meta charset=utf-8><title>T</title><p>One<p>Two": ["One", "Two"],
+        "<head><title>T</title>\nOne<p>Two": ["One", "Two"],
+        "<head><noscript><img src=x></noscript><head><title>T</title></head><p>One": ["One"],
+        "<div><p>One</p><button>Go</div><p>Two</p>": ["One", "Two"],
+        "<div>One<svg><g><text>x</text></div>Two": ["One", "Two"],
+        "<div>One<button><div>x</div></b>y</button>Two</div>": ["OneTwo"],
+    }
+    assert {page: [text for _, text in PageTree(page).blocks] for page in pages} == pages
+
+
 def test_empty_table(spark):
     none = spark.createDataFrame([], "page_id bigint, html string")
     assert page_text.fit_trees(spark, none) is None
