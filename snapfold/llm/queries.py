@@ -13,6 +13,7 @@ from snapfold.llm import (
     personal_data,
     quality_model,
     quality_rules,
+    repeated_passages,
     secret_scan,
     simhash,
     url_filter,
@@ -128,3 +129,12 @@ def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mix_to_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The documents repeated and shuffled so that no source outweighs the others by its size."""
     return mixing.mix_sources(table(spark, tables_dir, "documents"))
+
+
+def cut_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the passages that earlier ones have."""
+    found = repeated_passages.cut_repeated_passages(spark, table(spark, tables_dir, "documents"), carry=["doc_id"])
+    p = F.col("passages")
+    return found.select(
+        "doc_id", p["n_words"].alias("n_words"), p["n_removed"].alias("n_removed"), F.sha2(p["kept"], 256).alias("kept_sha256")
+    )
