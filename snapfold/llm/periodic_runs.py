@@ -29,7 +29,7 @@ from snapfold.llm.word_hashes import BASES, WordValues, mixed, powers_of
 MIN_PERIODS = 4
 MIN_WORDS = 6
 #: Words that are split into segments together.
-GROUP_WORDS = 1 << 20
+GROUP_WORDS = 1 << 18
 
 RUN = T.StructType([T.StructField(f, T.LongType()) for f in ("start", "length", "period")])
 FOUND = T.StructType(

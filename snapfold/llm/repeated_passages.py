@@ -9,7 +9,7 @@ find these windows without moving the texts:
    theirs, so about one in eighteen words is counted, and equal windows have
    equal anchors, so no count comes out too low.  Tasks count their own
    documents, and the counts are added up.
-2. Windows whose anchor may have been counted twice are grouped exactly, by 96
+2. Windows whose anchor may have been counted twice are grouped exactly, by 95
    bits of hash.  What a batch of documents can settle by itself is settled
    there, so a passage that a third of all documents share reaches its group
    once per batch.  All windows in a group but those of the smallest id go.
@@ -40,9 +40,9 @@ SKETCH_ROWS = 2
 #: Bytes of text for each cell in a row of the sketch: some three cells for every anchor.
 BYTES_PER_CELL = 32
 #: Cells in a row of the sketch at most; tasks get one bit for each.
-MAX_CELLS = 1 << 29
+MAX_CELLS = 1 << 30
 #: Words whose hashes are worked out together.
-GROUP_WORDS = 1 << 20
+GROUP_WORDS = 1 << 19
 
 CUT = T.StructType(
     [
@@ -135,16 +135,18 @@ def _runs(text: np.ndarray, place: np.ndarray, window: int) -> Iterator[tuple[in
 
 
 def _found_windows(docs: DataFrame, window: int, cells: int, bits) -> DataFrame:
-    """The windows that may be repeated, and the stretches that a batch has shown to be."""
+    """The windows that may be repeated, and the stretches that a group of texts has shown to be.
+
+    ``tail`` packs what is left of a window: 31 further bits of its hash, then its
+    first word.  For a stretch it is negative and packs the first word and the end.
+    """
     of = docs.schema["id"].dataType
     schema = T.StructType(
         [
-            T.StructField("h1", T.LongType()),
-            T.StructField("h2", T.LongType()),
+            T.StructField("hash", T.LongType()),
+            T.StructField("tail", T.LongType()),
             T.StructField("id", of),
             T.StructField("print", T.LongType()),
-            T.StructField("start", T.IntegerType()),
-            T.StructField("end", T.IntegerType()),
         ]
     )
 
@@ -160,7 +162,7 @@ def _found_windows(docs: DataFrame, window: int, cells: int, bits) -> DataFrame:
                     maybe &= (seen[cell >> 3] >> (cell & 7).astype(np.uint8)) & 1 > 0
                 text, place = w.text[maybe] + first, w.place[maybe]
                 h1 = stretch_hashes(w.values, window, BASES[0])[w.at[maybe]].view(np.int64)
-                h2 = (mixed(stretch_hashes(mixed(w.values, 9), window, BASES[1])[w.at[maybe]]) >> np.uint64(32)).astype(np.int64)
+                h2 = (mixed(stretch_hashes(mixed(w.values, 9), window, BASES[1])[w.at[maybe]]) >> np.uint64(33)).astype(np.int64)
                 # of equal windows in this group, those of the smallest id stand for all
                 order = np.lexsort((ranks[text], h2, h1))
                 new = np.ones(len(order), bool)
@@ -170,17 +172,14 @@ def _found_windows(docs: DataFrame, window: int, cells: int, bits) -> DataFrame:
                 gone = ranks[text] > smallest
                 stretches = np.array(list(_runs(text[gone], place[gone], window)), np.int64).reshape(-1, 3)
                 rows = np.concatenate((text[~gone], stretches[:, 0]))
-                start = np.concatenate((place[~gone], stretches[:, 1]))
-                end = np.concatenate((place[~gone] + window, stretches[:, 2]))
-                # a stretch has no hash to meet others by: its own text and place, and -1
+                # a stretch has no hash to meet others by: its text and place spread it
                 own = prints.to_numpy()[stretches[:, 0]] + stretches[:, 1]
+                packed = -(stretches[:, 1] << 31 | stretches[:, 2]) - 1
                 columns = [
                     pa.array(np.concatenate((h1[~gone], own))),
-                    pa.array(np.concatenate((h2[~gone], np.full(len(own), -1)))),
+                    pa.array(np.concatenate((h2[~gone] << 32 | place[~gone], packed))),
                     ids.take(pa.array(rows)),
                     prints.take(pa.array(rows)),
-                    pa.array(start, pa.int32()),
-                    pa.array(end, pa.int32()),
                 ]
                 yield pa.RecordBatch.from_arrays(columns, schema.names)
 
@@ -231,9 +230,16 @@ def cut_repeated_passages(
     cells = min(max(1 << int(size // BYTES_PER_CELL).bit_length(), 1 << 15), max_cells)
     bits = spark.sparkContext.broadcast(repeated_cells(plain.select("text"), window, cells))
 
-    by_window = Window.partitionBy("h1", "h2").orderBy(F.col("id").asc_nulls_last())
-    found = _found_windows(plain, window, cells, bits).withColumn("nth", F.rank().over(by_window))
-    spans = found.where("nth > 1 OR h2 < 0").groupBy("id", "print").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    # dealt out by the first part of the hash alone, a row needs no other column for its group
+    found = _found_windows(plain, window, cells, bits).repartition("hash")
+    by_window = Window.partitionBy("hash", F.shiftright("tail", 32)).orderBy(F.col("id").asc_nulls_last())
+    low = lambda c, bits: c.bitwiseAND(F.lit((1 << bits) - 1)).cast("int")
+    stretch, first = -(F.col("tail") + 1), low(F.col("tail"), 32)
+    span = F.when(
+        F.col("tail") < 0, F.struct(F.shiftright(stretch, 31).cast("int").alias("start"), low(stretch, 31).alias("end"))
+    ).otherwise(F.struct(first.alias("start"), (first + window).alias("end")))
+    repeated = found.withColumn("nth", F.rank().over(by_window)).where("nth > 1 OR tail < 0")
+    spans = repeated.groupBy("id", "print").agg(F.collect_list(span).alias("spans"))
     spans = spans.withColumnsRenamed({"id": "of_id", "print": "of_print"})
     joined = texts.join(spans, F.col("id").eqNullSafe(F.col("of_id")) & (F.col("print") == F.col("of_print")), "left")
     cut = with_text_results(joined, "cut", CUT, _cut, carry=["row"], also="spans")

@@ -17,7 +17,7 @@ BASES = (0x9E3779B97F4A7C1B, 0xC2B2AE3D27D4EB4B)
 class WordValues(dict):
     """The value of each word, kept for words that come again."""
 
-    LIMIT = 1 << 20
+    LIMIT = 1 << 18
 
     def __missing__(self, word: bytes) -> int:
         if len(self) >= self.LIMIT:
