@@ -33,6 +33,36 @@ def ascii_lower(text: Column) -> Column:
     return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, UPPER, UPPER.lower()))
 
 
+#: Elements that are summed, or cut from a text, together; keeps long arrays linear.
+_BLOCK = 128
+
+
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` worked out once, also where ``use`` has it inside a lambda."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def running(values: Column, join: Callable[[Column, Column], Column]) -> Column:
+    """For each of ``values`` (integers from 0), all earlier ones joined, starting from 0.
+
+    Joined block by block, so that the time grows with the length of the array.
+    """
+    joined = lambda part: F.aggregate(part, F.lit(0), join)
+    blocks = lambda v: F.transform(
+        F.sequence(F.lit(0), F.floor(F.greatest(F.size(v) - 1, F.lit(0)) / _BLOCK).cast("int")),
+        lambda b: joined(F.slice(v, b * _BLOCK + 1, F.lit(_BLOCK))),
+    )
+    before = lambda sums: F.transform(sums, lambda _, b: joined(F.slice(sums, F.lit(1), b)))
+
+    def each(v: Column, starts: Column) -> Column:
+        block = lambda i: F.floor(i / _BLOCK).cast("int")
+        return F.transform(
+            v, lambda _, i: join(F.get(starts, block(i)), joined(F.slice(v, block(i) * _BLOCK + 1, i % _BLOCK)))
+        )
+
+    return let(values, lambda v: let(let(blocks(v), before), lambda starts: each(v, starts)))
+
+
 def matches(text: Column, pattern: str, context: int = 0) -> Column:
     """The leftmost non-overlapping matches of ``pattern`` with their places.
 
@@ -42,34 +72,29 @@ def matches(text: Column, pattern: str, context: int = 0) -> Column:
     """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     none = F.array().cast("array<struct<start:int,end:int,found:string,before:string,after:string>>")
-
-    def place(acc: Column, pair: Column) -> Column:
-        start = acc["at"] + F.length(pair["gap"])
-        end = start + F.length(pair["found"])
-        return F.struct(
-            end.alias("at"),
-            F.concat(
-                acc["spans"],
-                F.array(
-                    F.struct(
-                        start.alias("start"),
-                        end.alias("end"),
-                        pair["found"].alias("found"),
-                        (F.substring(pair["gap"], -context, context) if context else F.lit("")).alias("before"),
-                        (F.substring(pair["next"], 1, context) if context else F.lit("")).alias("after"),
-                    )
-                ),
-            ).alias("spans"),
-        )
-
     # The pieces between matches come in the same order as the matches; the
     # last piece has no match after it.
     gaps = F.split(text, pattern, -1)
     pairs = F.arrays_zip(
         F.slice(gaps, 1, F.size(found)).alias("gap"), found.alias("found"), F.slice(gaps, 2, F.size(found)).alias("next")
     )
-    walked = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), none.alias("spans")), place)["spans"]
-    return F.when(F.size(found) > 0, walked).otherwise(none)
+
+    def span(pair: Column, at: Column) -> Column:
+        start = at + F.length(pair["gap"])
+        return F.struct(
+            start.alias("start"),
+            (start + F.length(pair["found"])).alias("end"),
+            pair["found"].alias("found"),
+            (F.substring(pair["gap"], -context, context) if context else F.lit("")).alias("before"),
+            (F.substring(pair["next"], 1, context) if context else F.lit("")).alias("after"),
+        )
+
+    lengths = lambda p: F.transform(p, lambda m: F.length(m["gap"]) + F.length(m["found"]))
+    placed = let(
+        pairs,
+        lambda p: let(running(lengths(p), lambda a, b: a + b), lambda at: F.transform(p, lambda m, i: span(m, F.get(at, i)))),
+    )
+    return F.when(F.size(found) > 0, placed).otherwise(none)
 
 
 def span_list(kinds: dict[str, Column], by_start: bool) -> Column:
@@ -101,21 +126,33 @@ def cut_spans(text: Column, spans: Column, instead: str) -> Column:
     """
     ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))))
 
-    def keep(acc: Column, s: Column) -> Column:
-        gap = F.substring(text, acc["at"] + 1, s["start"] - acc["at"])
-        apart = s["start"] > acc["at"]
-        first = acc["at"] == 0
-        return F.struct(
-            F.greatest(acc["at"], s["end"]).alias("at"),
-            F.when(apart | (first & (F.size(acc["parts"]) == 0)), F.concat(acc["parts"], F.array(F.when(apart, gap).otherwise(""))))
-            .otherwise(acc["parts"])
-            .alias("parts"),
+    def pieces(spans: Column, reached: Column) -> Column:
+        """The stretches of text between spans, also an empty one before the first."""
+        between = F.transform(
+            spans, lambda s, i: F.struct(F.get(reached, i).alias("start"), s["start"].alias("end"), (i == 0).alias("first"))
+        )
+        last = F.greatest(F.array_max(spans["end"]), F.lit(0))
+        rest = F.struct(last.alias("start"), F.greatest(F.length(text), last).alias("end"), F.lit(True).alias("first"))
+        return F.concat(F.filter(between, lambda p: (p["end"] > p["start"]) | p["first"]), F.array(rest))
+
+    def cut_block(pieces: Column, b: Column) -> Column:
+        """A block of pieces, cut from the stretch of text that holds them all."""
+        some = F.slice(pieces, b * _BLOCK + 1, F.lit(_BLOCK))
+        low, high = F.get(some, F.lit(0))["start"], F.element_at(some, -1)["end"]
+        held = F.substring(text, low + 1, high - low)
+        return let(
+            F.struct(held.alias("text"), low.alias("low")),
+            lambda h: F.transform(some, lambda p: F.substring(h["text"], p["start"] - h["low"] + 1, p["end"] - p["start"])),
         )
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    walked = F.aggregate(ordered, start, keep)
-    rest = F.substring(text, walked["at"] + 1, F.length(text))
-    return F.when(F.size(spans) > 0, F.array_join(F.concat(walked["parts"], F.array(rest)), instead)).otherwise(text)
+    kept = let(ordered, lambda o: let(running(o["end"], lambda a, b: F.greatest(a, b)), lambda reached: pieces(o, reached)))
+    parts = let(
+        kept,
+        lambda k: F.flatten(
+            F.transform(F.sequence(F.lit(0), F.floor((F.size(k) - 1) / _BLOCK).cast("int")), lambda b: cut_block(k, b))
+        ),
+    )
+    return F.when(F.size(spans) > 0, F.array_join(parts, instead)).otherwise(text)
 
 
 def with_text_results(
