@@ -75,6 +75,57 @@ def test_a_day_without_accepted_rows_replaces_nothing(spark, snapshots):
     assert nightly.stored_dates(spark, f"{base}/s", f"{base}/h").collect() == stored
 
 
+class Stopped(Exception):
+    pass
+
+
+def stop_at(monkeypatch, name, after):
+    """Make the first call of ``nightly.<name>`` stop, before it, half way, or after it."""
+    real, calls = getattr(nightly, name), []
+
+    def stopping(rows, *args, **kwargs):
+        if calls:
+            return real(rows, *args, **kwargs)
+        calls.append(after)
+        if after != "nothing":
+            # half a write: some rows of the day have replaced the others
+            real(rows if after == "all" else rows.limit(1), *args, **kwargs)
+        raise Stopped
+
+    monkeypatch.setattr(nightly, name, stopping)
+
+
+@pytest.mark.parametrize(
+    ("write", "after"), [("overwrite_partitions", "half"), ("overwrite_partitions", "all"), ("write_history", "half")]
+)
+def test_a_stopped_load_is_completed_by_the_next_one(spark, snapshots, monkeypatch, write, after):
+    base = new_work_dir(spark, "nightly-test")
+    staging, history = f"{base}/staging", f"{base}/history"
+    nightly.load_day(spark, snapshots, staging, history, DAYS[0])
+    with monkeypatch.context() as m:
+        stop_at(m, write, after)
+        with pytest.raises(Stopped):
+            nightly.load_day(spark, snapshots, staging, history, DAYS[1])
+    for _ in range(2):  # running the last load again changes nothing
+        nightly.load_day(spark, snapshots, staging, history, DAYS[2])
+        assert same(read_history(spark, history), H.fold_history(H.dedup_titles(S.staging_rows(snapshots))))
+        assert same(spark.read.schema(STAGING).parquet(staging), S.staging_rows(snapshots))
+
+
+def test_a_staged_day_without_history_is_completed_without_a_journal(spark, snapshots):
+    base = new_work_dir(spark, "nightly-test")
+    rows = S.staging_rows(snapshots)
+    nightly.overwrite_partitions(rows.where(F.col("extraction_date") < F.lit(DAYS[2])), f"{base}/s", ["extraction_date"])
+    first = H.fold_history(H.dedup_titles(rows.where(F.col("extraction_date") == F.lit(DAYS[0]))))
+    nightly.write_history(first, f"{base}/h")
+    load = nightly.NightlyLoad(spark, snapshots, f"{base}/s", f"{base}/h")
+    assert load.unfinished() == {DAYS[1]: "staged"}
+    load.run(DAYS[2])
+    assert load.unfinished() == {} and same(read_history(spark, f"{base}/h"), H.fold_history(H.dedup_titles(rows)))
+    notes = {(n.extraction_date, n.step, n.rows) for n in load.journal.notes().collect()}
+    assert notes == {(DAYS[1], "merged", 4), (DAYS[2], "started", None), (DAYS[2], "staged", 3), (DAYS[2], "merged", 4)}
+
+
 def test_latest_live_rows_equal_the_full_history(spark, snapshots):
     rows = H.dedup_titles(S.staging_rows(snapshots))
     last = H.fold_history(rows).where((F.col("run_date") == F.lit(DAYS[-1])) & F.col("extraction_date").isNotNull())
