@@ -388,6 +388,21 @@ def latest_live_rows(deduped: DataFrame, dates: DataFrame, rules: TitleRules = D
     ).select(*HISTORY_COLUMNS)
 
 
+def consecutive_runs(deduped: DataFrame, dates: DataFrame) -> DataFrame:
+    """Every deduplicated row with the first date of its unbroken run.
+
+    ``run_end`` tells the last row of a run and ``next_date`` is the snapshot
+    date after the row's own, null at the last.
+    """
+    run = Window.partitionBy("title", "island").orderBy("seq")
+    return _islands(_sequenced(deduped, dates)).select(
+        *deduped.columns,
+        "next_date",
+        F.first("extraction_date").over(run).alias("run_start"),
+        F.lead("seq").over(run).isNull().alias("run_end"),
+    )
+
+
 def title_runs(deduped: DataFrame, dates: DataFrame | None = None) -> DataFrame:
     """Unbroken runs of consecutive snapshots per non-NULL title.
 

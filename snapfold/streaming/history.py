@@ -1,12 +1,14 @@
 """Streaming snapshot loads and cumulative history over landed snapshot rows.
 
-Landed rows arrive as Parquet files in landing order.  Each micro-batch is
-first stored under ``landed/batch_id=<id>`` (overwrite, so a replayed batch
-replaces itself).  The files the batch touched are then re-staged from every
-row landed so far, so the latest accepted capture of a file wins even when an
-earlier capture lands later.  For the history, every run from the earliest
-date the batch changed is recomputed, continuing from the stored live rows of
-the run before it; later runs after a late date are therefore rebuilt.
+Landed rows arrive as Parquet files in landing order.  Of each micro-batch the
+rows that can still matter are kept: those of accepted captures, in a folder for
+each snapshot file with one part for each batch, so a replayed batch replaces
+itself.  The files the batch touched are then re-staged from their own folders,
+so the latest accepted capture of a file wins even when an earlier one lands
+later, and no folder of any other file is listed or read.  For the history,
+every run from the earliest date the batch changed is recomputed, continuing
+from the stored live rows of the run before it; later runs after a late date are
+therefore rebuilt.
 """
 
 from __future__ import annotations
@@ -17,18 +19,15 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from snapfold import schemas
-from snapfold.functions.dates import date_from_file_name
+from snapfold.functions.dates import date_from_file_name, in_capture_window
 from snapfold.operators import history as H
 from snapfold.operators import snapshots as S
 from snapfold.plans.video import read_history, recompute_history_from
 from snapfold.sinks.files import overwrite_partitions
 
 
-# Landed rows as stored by the loader: partitioned by batch and file name.
-LANDED = StructType(
-    [f for f in schemas.VIDEO_SNAPSHOTS.fields if f.name != "file_name"]
-    + [StructField("batch_id", LongType()), StructField("file_name", StringType())]
-)
+# Kept rows: partitioned by a hash of the file name, which is safe in a path, and by batch.
+KEPT = StructType([*schemas.VIDEO_SNAPSHOTS.fields, StructField("file_key", StringType()), StructField("batch_id", LongType())])
 
 
 def read_snapshot_stream(spark: SparkSession, landing_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -43,24 +42,33 @@ class SnapshotLoader:
 
     def __init__(self, state_root: str, with_history: bool = False):
         root = state_root.rstrip("/")
-        self.landed_path = f"{root}/landed"
+        self.kept_path = f"{root}/captures"
         self.staging_path = f"{root}/staging"
         self.history_path = f"{root}/history"
         self.with_history = with_history
 
+    def keep(self, batch: DataFrame, batch_id: int) -> list[str]:
+        """Keep the accepted rows of a batch; returns the keys of their files."""
+        accepted = batch.where(in_capture_window(F.col("captured_at")))
+        keyed = accepted.withColumns({"file_key": F.hex(F.xxhash64("file_name")), "batch_id": F.lit(batch_id)})
+        keyed = keyed.persist()
+        try:
+            overwrite_partitions(keyed, self.kept_path, ["file_key", "batch_id"])
+            return [r[0] for r in keyed.select("file_key").distinct().collect()]
+        finally:
+            keyed.unpersist()
+
+    def kept_rows(self, spark: SparkSession, file_keys: list[str]) -> DataFrame:
+        """All kept rows of some files, read from their folders alone."""
+        folders = [f"{self.kept_path}/file_key={key}" for key in file_keys]
+        return spark.read.schema(KEPT).option("basePath", self.kept_path).parquet(*folders)
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        # Landed rows are kept per batch and per file, so re-staging a file
-        # reads only that file's folders (partition pruning on file_name).
-        batch.write.mode("overwrite").partitionBy("file_name").parquet(f"{self.landed_path}/batch_id={batch_id}")
-        touched = [
-            r[0]
-            for r in spark.read.parquet(f"{self.landed_path}/batch_id={batch_id}")
-            .select("file_name").distinct().collect()
-        ]
+        touched = self.keep(batch, batch_id)
         if not touched:
             return
-        landed = spark.read.schema(LANDED).parquet(self.landed_path).where(F.col("file_name").isin(touched))
+        landed = self.kept_rows(spark, touched)
         rows = S.staging_rows(landed)
         changed = (
             S.winning_captures(landed)

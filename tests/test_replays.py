@@ -44,6 +44,23 @@ def test_snapshot_loader_replay_changes_nothing(spark, tmp_path):
     assert hist.count() == 2
 
 
+def test_a_batch_opens_only_the_folders_of_its_own_files(spark, tmp_path):
+    def rows(day, views):
+        cap = dt.datetime(2025, 1, day, 23, 1)
+        return [(f"vid_data_2025-01-{day:02}.csv", cap, cap, "A", None, 1.0, "[]", "1", views, 1)]
+
+    loader = SH.SnapshotLoader(str(tmp_path / "state"))
+    for batch_id, (day, views) in enumerate([(6, 1), (7, 2), (8, 3), (6, 4)]):
+        batch = spark.createDataFrame(rows(day, views), VIDEO_SNAPSHOTS)
+        keys = loader.keep(batch, batch_id)
+        opened = loader.kept_rows(spark, keys).inputFiles()
+        assert len(keys) == 1 and all(f"file_key={keys[0]}" in f for f in opened)
+        assert len(opened) == (2 if batch_id == 3 else 1)
+        loader(batch, batch_id)
+    staged = SH.read_staging(spark, str(tmp_path / "state"))
+    assert sorted(r.view_count for r in staged.collect()) == [1, 2, 3, 4]
+
+
 def _python_seconds(text):
     m = re.fullmatch(r"P(?:(\d+)W)?(?:(\d+)D)?(?:T(?:(\d+)H)?(?:(\d+)M)?(?:(\d+(?:\.\d+)?)S)?)?", text)
     if not m or text == "P" or text.endswith("T"):
