@@ -7,7 +7,9 @@ parser: the quote markup is a flat ``div`` with a fixed class, so a JVM-side
 
 from __future__ import annotations
 
+import json
 import re
+from html.entities import html5
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,30 +20,8 @@ from snapfold.functions.text import character, replace_each
 PRICE_CLASS = "px-val lg"
 TIME_CLASS = "px-time"
 
-# Named character references resolved in element text, as (entity, character).
-# '&amp;' is resolved last so that '&amp;lt;' stays the text '&lt;'.
-HTML_ENTITIES = (
-    ("&nbsp;", "\u00a0"),
-    ("&lt;", "<"),
-    ("&gt;", ">"),
-    ("&quot;", '"'),
-    ("&apos;", "'"),
-    ("&middot;", "\u00b7"),
-    ("&bull;", "\u2022"),
-    ("&ndash;", "\u2013"),
-    ("&mdash;", "\u2014"),
-    ("&minus;", "\u2212"),
-    ("&thinsp;", "\u2009"),
-    ("&ensp;", "\u2002"),
-    ("&emsp;", "\u2003"),
-    ("&copy;", "\u00a9"),
-    ("&reg;", "\u00ae"),
-    ("&euro;", "\u20ac"),
-    ("&pound;", "\u00a3"),
-    ("&yen;", "\u00a5"),
-    ("&hellip;", "\u2026"),
-    ("&amp;", "&"),
-)
+# A reference to a character by number or by name.
+REFERENCE = "&(?:#(?:[0-9]{1,9}|[xX][0-9a-fA-F]{1,8})|[A-Za-z][A-Za-z0-9]{1,31});"
 
 # White space that a quote time may carry between its parts.
 QUOTE_SPACE = "[ \\t\\r\\n\\f\\u00A0\\u202F]+"
@@ -72,20 +52,28 @@ def _numbered_character(reference: Column) -> Column:
     return F.coalesce(character(F.coalesce(decimal, hexadecimal)), reference)
 
 
+def _named_characters() -> Column:
+    """What each HTML character name stands for, by the name with its semicolon."""
+    return F.from_json(F.lit(json.dumps(html5)), "map<string,string>")
+
+
+def _referenced_character(reference: Column) -> Column:
+    named = F.try_element_at(_named_characters(), F.substring(reference, 2, 40))
+    return F.when(F.substring(reference, 2, 1) == "#", _numbered_character(reference)).otherwise(F.coalesce(named, reference))
+
+
 def text_of_match(match: Column) -> Column:
     """Element text from :func:`element_match`: inner tags dropped, entities resolved."""
     inner = F.substring(match, 2, 1 << 30)
     text = F.regexp_replace(inner, r"(?s)<[^>]*>", "")
-    text = replace_each(text, "&#(?:[0-9]{1,9}|[xX][0-9a-fA-F]{1,8});", _numbered_character)
-    for entity, char in HTML_ENTITIES:
-        text = F.replace(text, F.lit(entity), F.lit(char))
+    text = replace_each(text, REFERENCE, _referenced_character)
     return F.when(match != "", text)
 
 
 def element_text(html: Column, css_class: str) -> Column:
     """Inner text of the first ``div`` whose class attribute is exactly ``css_class``.
 
-    Inner tags are dropped and common entities resolved; no trimming.  NULL
+    Inner tags are dropped and character references resolved; no trimming.  NULL
     when the element is absent or ``html`` is NULL.
     """
     return text_of_match(element_match(html, css_class))

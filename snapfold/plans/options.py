@@ -27,25 +27,25 @@ def option_capture_daily_coverage(spark: SparkSession, tables_dir: str, config:
 
 
 def listing_from_files(spark: SparkSession, landing_root: str) -> DataFrame:
-    """A landing-area listing built from the file system with the ``binaryFile`` source.
+    """A landing-area listing built from the file system, empty files included.
 
-    Only metadata columns are selected, so file contents are never read.  The
-    directory levels below ``landing_root`` are the underlying and the expiry
-    label.  ``binaryFile`` skips empty directories and files whose names start
-    with ``_`` or ``.``.
+    The directory levels below ``landing_root`` are the underlying and the expiry
+    label.  Only metadata is read.  A download writes one file per expiry, so the
+    listing is small enough for the driver, which asks the file system for it.
     """
-    files = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(landing_root)
-        .select("path", "length", "modificationTime")
-    )
-    rel = F.regexp_extract("path", r"([^/]+)/([^/]+)/([^/]+)$", 0)
-    return files.select(
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(landing_root)
+    files = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(root, True)
+    found = []
+    while files.hasNext():
+        file = files.next()
+        found.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    listed = spark.createDataFrame(found, "path string, size_bytes bigint, modified bigint")
+    level = lambda n: F.element_at(F.split("path", "/"), -n)
+    return listed.select(
         "path",
-        F.split(rel, "/")[0].alias("underlying"),
-        F.split(rel, "/")[1].alias("expiry_label"),
-        F.split(rel, "/")[2].alias("file_name"),
-        F.col("length").alias("size_bytes"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
+        level(3).alias("underlying"),
+        level(2).alias("expiry_label"),
+        level(1).alias("file_name"),
+        "size_bytes",
+        F.timestamp_millis("modified").cast("timestamp_ntz").alias("modified_at"),
     )

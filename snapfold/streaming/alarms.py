@@ -27,6 +27,7 @@ from snapfold.streaming.ticks import read_page_stream
 ALARMS = "symbol string, silent_since timestamp_ntz, raised_at timestamp_ntz, heard_at timestamp_ntz"
 #: How far stream time stays behind the latest poll, so that polls of the same moment are never late.
 DELAY = "1 second"
+_TIMES = ("silent_since", "raised_at", "heard_at")
 _EPOCH = _dt.datetime(1970, 1, 1)
 
 
@@ -113,12 +114,9 @@ def _watch(rules: SilenceRules):
         state.update(((watch.since - _EPOCH) // _dt.timedelta(microseconds=1), watch.raised))
         # stream time may have passed the timer already; the next moment will do then
         state.setTimeoutTimestamp(max(_millis(watch.timer()), state.getCurrentWatermarkMs() + 1))
-        yield pd.DataFrame(
-            {
-                "symbol": pd.Series([key[0]] * len(rows), dtype="object"),
-                **{c: pd.Series([r[i] for r in rows], dtype="datetime64[us]") for i, c in enumerate(("silent_since", "raised_at", "heard_at"))},
-            }
-        )
+        if rows:
+            times = {c: pd.Series([r[i] for r in rows], dtype="datetime64[us]") for i, c in enumerate(_TIMES)}
+            yield pd.DataFrame({"symbol": [key[0]] * len(rows), **times})
 
     return update
 
@@ -127,8 +125,10 @@ def silences(pages: DataFrame, holidays: DataFrame, minutes: int = 5, session: T
     """Alarm rows of a stream of quote pages that come in the order they were fetched."""
     days = frozenset(r[0] for r in T.holiday_dates(holidays).collect())
     rules = SilenceRules(_dt.timedelta(minutes=minutes), days, session)
-    # The stream's clock runs on all pages, before any is left out.
     timed = pages.withColumn("stream_time", F.col("fetched_at").cast("timestamp")).withWatermark("stream_time", DELAY)
+    # The stream's clock runs on all pages: filters are not pushed below a generator,
+    # so none is left out before its time is seen.
+    timed = timed.select("stream_time", F.inline(F.array(F.struct(*pages.columns))))
     heard = T.quote_pages_to_ticks(timed, holidays, session, keep=("fetched_at", "stream_time"))
     return (
         heard.where("symbol IS NOT NULL")

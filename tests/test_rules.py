@@ -220,3 +220,9 @@ def test_rendered_tags_parse_back(spark, small_dir):
     back = out.select("tags", parse_tags_text(F.col("tags_text")).alias("again"))
     assert back.where(~F.col("tags").eqNullSafe(F.col("again"))).count() == 0
     assert out.count() > 0
+
+
+def test_every_character_name_is_resolved_once(spark):
+    page = '<div class="px-val lg">1&eacute;&nbsp;&lt;<b>2</b>&amp;lt;&#8239;&#x41;&nosuchname;&Sigma;&</div>'
+    text = spark.range(1).select(Q.element_text(F.lit(page), Q.PRICE_CLASS)).first()[0]
+    assert text == "1é <2&lt; A&nosuchname;Σ&"

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from snapfold.plans import api, ticks, video
-from snapfold.schemas import SNAPSHOT_CSV, STAGING
+from snapfold.schemas import TICKS, SNAPSHOT_CSV, STAGING
 from snapfold.sinks.files import CSV_READ_OPTIONS, overwrite_partitions, write_csv_per_partition
 from snapfold.sources.files import read_snapshot_csv
 
@@ -149,9 +149,29 @@ def test_listing_from_landing_folders(spark, tmp_path):
         folder = root / underlying / label
         folder.mkdir(parents=True, exist_ok=True)
         (folder / name).write_text("strike,bid\n1,2\n")
+    (root / "U" / "13-Feb-2025" / "empty.csv").touch()
     listing = plans_options.listing_from_files(spark, str(root))
     names = sorted(r["file_name"] for r in listing.collect())
-    assert names == ["a.csv", "b.csv.crdownload", "x.CSV"]
+    assert names == ["a.csv", "b.csv.crdownload", "empty.csv", "x.CSV"]
     assert {r["underlying"] for r in listing.collect()} == {"U"}
     counts = {(r["expiry_label"], r["csv_files"]) for r in O.csv_counts(listing).collect()}
-    assert counts == {("06-Feb-2025", 1)}
+    assert counts == {("06-Feb-2025", 1), ("13-Feb-2025", 1)}
+
+
+def test_ticks_are_appended_to_a_warehouse_table(spark, tmp_path):
+    from snapfold.sinks.databases import WarehouseTarget, append_warehouse
+
+    at = dt.datetime(2025, 1, 2, 9, 15)
+    target = WarehouseTarget("parquet", {"path": str(tmp_path / "ticks")}, value_column="level")
+    for page, value in ((1, 1.5), (2, 2.5)):
+        append_warehouse(spark.createDataFrame([(page, "A", at, value)], TICKS), target)
+    rows = spark.read.parquet(str(tmp_path / "ticks")).orderBy("page_id").collect()
+    assert [r.asDict() for r in rows] == [{"page_id": p, "symbol": "A", "datetime": at, "level": v} for p, v in ((1, 1.5), (2, 2.5))]
+
+
+def test_backfill_reports_the_rows_of_each_file(spark, small_dir):
+    loaded = ticks.tick_backfill(spark, small_dir)
+    folder = os.path.dirname(os.path.dirname(loaded.inputFiles()[0]))
+    reported = {r["file_name"]: r["rows"] for r in spark.read.parquet(f"{folder}/rows_loaded").collect()}
+    wanted = {r["file_name"]: r["rows"] for r in ticks.load_row_counts(spark, small_dir).where("kind = 'tick' AND rows > 0").collect()}
+    assert reported == wanted
