@@ -367,3 +367,63 @@ def value_outliers(
         F.when(F.col("spread") > 0, dev / F.col("spread")).alias("z_score"),
         F.coalesce((F.col("value") <= 0) | far, F.lit(False)).alias("is_outlier"),
     )
+
+
+def consolidated(lines: DataFrame, ticks: DataFrame) -> DataFrame:
+    """One row per instrument, time and value of landed tick lines and of ticks from pages.
+
+    ``copies`` counts its lines and ticks, ``in_archive``, ``in_local`` and
+    ``in_pages`` tell where it occurs, and ``conflict`` whether the same time has
+    another value.  Values of 0 are left out, and so are lines whose file name
+    has no instrument between two underscores.
+    """
+    symbol = F.regexp_extract("file_name", "(?s)^[^_]*_(.*)_[^_]*$", 1)
+    from_files = clean_tick_lines(lines).where(F.length(F.regexp_replace("file_name", "[^_]", "")) >= 2)
+    rows = from_files.select(symbol.alias("symbol"), "datetime", "value", F.col("store").alias("place")).unionByName(
+        ticks.select("symbol", "datetime", "value", F.lit("pages").alias("place"))
+    )
+    found = lambda place: F.coalesce(F.max(F.col("place") == place), F.lit(False)).alias(f"in_{place}")
+    merged = rows.where("value <> 0").groupBy("symbol", "datetime", "value").agg(
+        F.count(F.lit(1)).alias("copies"), found("archive"), found("local"), found("pages")
+    )
+    values = F.count(F.lit(1)).over(Window.partitionBy("symbol", "datetime"))
+    return merged.withColumn("conflict", values > 1)
+
+
+def moves_to_expiry(ticks: DataFrame, expiries: DataFrame) -> DataFrame:
+    """How far prices moved from each trading day to its next expiries, and usually move.
+
+    ``ticks`` have ``fetched_at``; ``expiries`` gives ``trade_date, n, expiry_date``.
+    ``move`` is the logarithm of the closing price at expiry over that of the day;
+    ``usual_move`` the root mean square of the moves over as many days that had
+    ended before.
+    """
+    day = F.to_date("datetime")
+    closes = (
+        ticks.where((F.col("value") > 0) & (day == F.to_date("fetched_at")))
+        .groupBy("symbol", day.alias("trade_date"))
+        .agg(F.max_by("value", F.struct("datetime", "page_id")).alias("close"))
+    )
+    following = F.lead("trade_date").over(Window.partitionBy("symbol").orderBy("trade_date"))
+    # a close holds until the day before the next one
+    held = closes.withColumn("until", F.coalesce(F.date_sub(following, 1), F.col("trade_date")))
+    at_expiry = held.select(
+        F.col("symbol").alias("of"), F.explode(F.sequence("trade_date", "until")).alias("on"), F.col("close").alias("last_close")
+    )
+    rows = closes.join(expiries, "trade_date")
+    same = F.col("symbol").eqNullSafe(F.col("of")) & (F.col("expiry_date") == F.col("on"))
+    rows = rows.join(at_expiry, same, "left").select(
+        "symbol", "trade_date", "n", "expiry_date", F.date_diff("expiry_date", "trade_date").alias("days"), "close",
+        F.log(F.col("last_close") / F.col("close")).alias("move"),
+    )
+    # Trade dates with equal days to expiry are whole weeks apart, so the n-th
+    # expiry of one lies before another that is at least n weeks later.
+    order = Window.partitionBy("symbol", "n", "days").orderBy(F.unix_date("trade_date"))
+    longest = 3
+
+    def earlier(value: Column) -> Column:
+        by_n = [F.when(F.col("n") == n, value.over(order.rangeBetween(Window.unboundedPreceding, -7 * n))) for n in range(1, longest + 1)]
+        return F.coalesce(*by_n)
+
+    past = F.coalesce(earlier(F.count(F.lit(1))), F.lit(0))
+    return rows.select("*", past.alias("past"), F.sqrt(earlier(F.avg(F.col("move") * F.col("move")))).alias("usual_move"))

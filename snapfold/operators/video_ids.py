@@ -84,3 +84,33 @@ def versions(snapshots: DataFrame) -> DataFrame:
         F.lead("extraction_date").over(of_video).alias("valid_to"),
         *VERSIONED,
     )
+
+
+def daily_series(snapshots: DataFrame) -> DataFrame:
+    """Each video's views for every day from its first to its last known count.
+
+    ``video_id, day, observed, views, view_gain``.  Days without a count lie on the
+    straight line between the counts around them.
+    """
+    counts = daily_rows(snapshots).where(F.col("view_count").isNotNull())
+    of_video = Window.partitionBy("video_id").orderBy("extraction_date")
+    before = counts.select(
+        "video_id",
+        F.col("extraction_date").alias("until"),
+        "view_count",
+        F.lag("extraction_date").over(of_video).alias("since"),
+        F.lag("view_count").over(of_video).alias("from_count"),
+    )
+    # every count brings the days since the one before it
+    first = F.coalesce(F.date_add("since", 1), F.col("until"))
+    days = before.select("*", F.explode(F.sequence(first, F.col("until"))).alias("day"))
+    gain = (F.col("view_count") - F.col("from_count")) / F.date_diff("until", "since")
+    observed = F.col("day") == F.col("until")
+    between = F.col("from_count") + gain * F.date_diff("day", "since")
+    return days.select(
+        "video_id",
+        "day",
+        observed.alias("observed"),
+        F.when(observed, F.col("view_count").cast("double")).otherwise(between).alias("views"),
+        gain.alias("view_gain"),
+    )

@@ -15,6 +15,7 @@ from snapfold.functions import quotes as Q
 from snapfold.functions.dates import at_time, date_from_file_name, is_weekday
 from snapfold.functions.numbers import parse_grouped_number
 from snapfold.operators import ticks as T
+from snapfold.operators.options import next_expiries
 from snapfold.operators.joins import broadcast_if_bounded
 from snapfold.session import new_work_dir
 from snapfold.sinks.databases import JdbcTarget, WarehouseTarget, append_jdbc, append_warehouse, to_warehouse_columns
@@ -403,3 +404,17 @@ def rewrite_tick_archive(spark: SparkSession, tables_dir: str, runs: int = 2) ->
     for _ in range(runs):
         append(new_archive_lines(read_archive(spark, path, ARCHIVE_LINE), local))
     return read_archive(spark, path, ARCHIVE_LINE)
+
+
+def tick_series_consolidation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One tick series per instrument from archive, local files and polled pages, stored as one table."""
+    path = new_work_dir(spark, "tick-series")
+    T.consolidated(tick_lines(spark, tables_dir), ticks(spark, tables_dir)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def moves_to_expiry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each instrument moved, and usually moves, until the next weekly expiries."""
+    kept = T.quote_pages_to_ticks(quote_pages(spark, tables_dir), market_holidays(spark, tables_dir), keep=("fetched_at",))
+    days = kept.select(F.to_date("datetime").alias("run_date")).distinct()
+    return T.moves_to_expiry(kept, next_expiries(days).withColumnRenamed("run_date", "trade_date"))

@@ -612,6 +612,50 @@ def recompute_history_from(spark: SparkSession, deduped_rows: DataFrame, history
     write_history(fresh, history_path)
 
 
+def latest_landed_day(snapshots: DataFrame) -> _dt.date | None:
+    """The date whose winning capture took longest from its start to its last landed row."""
+    landed = S.winning_rows(snapshots).groupBy("file_name", "captured_at").agg(F.max("landed_at").alias("landed_at"))
+    delay = F.col("landed_at") - F.col("captured_at")
+    slowest = landed.select(date_from_file_name(F.col("file_name")).alias("day"), delay.alias("delay")).where("day IS NOT NULL")
+    first = slowest.orderBy(F.desc("delay"), "day").first()
+    return first and first.day
+
+
+def history_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """What turns the history ``before`` into ``after``: rows ``added``, ``removed`` and ``changed``."""
+    key = ["run_date", "title", "extraction_date"]
+    old, new = (rows.select(F.struct(*HISTORY_COLUMNS).alias(name)) for rows, name in ((before, "old"), (after, "new")))
+    same = [F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")) for c in key]
+    change = (
+        F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").when(~F.col("old").eqNullSafe(F.col("new")), "changed")
+    )
+    found = old.join(new, same, "full_outer").select(change.alias("change"), F.coalesce("new", "old").alias("row"))
+    return found.where("change IS NOT NULL").select("change", "row.*")
+
+
+def history_change_feed(spark: SparkSession, tables_dir: str, day: _dt.date | None = None) -> DataFrame:
+    """The history rows that the late snapshot of ``day`` added, removed or changed.
+
+    Runs before ``day`` are the same with and without it, so both histories go
+    on from the live rows of the run before it.  ``day`` defaults to the one that
+    took longest to land.
+    """
+    day = day or latest_landed_day(video_snapshots(spark, tables_dir))
+    if day is None:
+        return history_changes(*[spark.createDataFrame([], HISTORY)] * 2)
+    path = f"{new_work_dir(spark, 'late-day')}/rows"
+    overwrite_partitions(deduped(spark, tables_dir).where("extraction_date IS NOT NULL"), path, ["extraction_date"])
+    rows = spark.read.schema(STAGING).parquet(path)
+    earlier, later = rows.where(F.col("extraction_date") < F.lit(day)), rows.where(F.col("extraction_date") >= F.lit(day))
+    dates = H.snapshot_dates(earlier)
+    prior = dates.agg(F.max("extraction_date")).first()[0]
+    seed = None if prior is None else H.latest_live_rows(earlier, dates)
+    without, whole = (
+        H.fold_history(part, seed=seed, seed_date=prior) for part in (later.where(F.col("extraction_date") > F.lit(day)), later)
+    )
+    return history_changes(without, whole)
+
+
 def view_growth_forecast(spark: SparkSession, tables_dir: str, horizons: int = 3) -> DataFrame:
     """Forecast each live title's views at the next snapshot dates.
 

@@ -16,3 +16,8 @@ def video_id_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 def video_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The periods of each video's title, duration and category, as a dimension table."""
     return V.versions(video_id_snapshots(spark, tables_dir))
+
+
+def video_daily_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each video's views for every day, also where a snapshot or the video was missing."""
+    return V.daily_series(video_id_snapshots(spark, tables_dir))
