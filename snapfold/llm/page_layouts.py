@@ -9,6 +9,12 @@ from __future__ import annotations
 
 import html
 import random
+import re
+
+#: Share of the articles that are a single line or two.
+SHORT_ARTICLES = 0.3
+#: Share of the pages that have nothing around the article.
+BARE_PAGES = 0.15
 
 ARTICLES = [
     ("<article>", "</article>"),
@@ -26,6 +32,7 @@ def layout(texts: list[str], rng: random.Random) -> str:
     """A page made of ``texts``; the same texts and state of ``rng`` give the same page."""
     say = lambda: html.escape(rng.choice(texts))
     short = lambda: html.escape(" ".join(rng.choice(texts).split()[: rng.randint(1, 5)]))
+    line = lambda: html.escape(re.split(r"(?<=[.!?])\s", rng.choice(texts))[0])
     links = lambda n: "".join(f'<li><a href="/x">{short()}</a></li>' for _ in range(n))
     either = lambda *options: rng.choice(options)
 
@@ -68,13 +75,17 @@ def layout(texts: list[str], rng: random.Random) -> str:
     title = f"<h1 data-main>{short()}</h1>"
     title = f"<header data-main>{title}</header>" if start and rng.random() < 0.15 else title
     body = [paragraph() for _ in range(rng.randint(1, 14))]
+    if start and rng.random() < SHORT_ARTICLES:
+        body = [f"<p data-main>{either(line, line, short)()}</p>" for _ in range(rng.choice([1, 1, 2]))]
     if start:
         for _ in range(rng.choice([0, 0, 1, 2])):
             body.insert(rng.randint(0, len(body)), either(advert, notice, form, side)())
         body.append(maybe(0.2, comments))
     article = start + (title if rng.random() < 0.85 else "") + "".join(body) + end
     top = either(f"<header><p>{short()}</p>{maybe(0.5, menu)}</header>", f'<div class="header">{short()}</div>', "", "")
-    foot = either(f"<footer>&copy; {short()} &middot; {say()}</footer>", f'<div class="footer"><p>{say()}</p></div>', f"<footer><ul>{links(3)}</ul></footer>", "")
+    foot = either(f"<footer>&copy; {short()}</footer>", f"<footer>&copy; {short()} &middot; {say()}</footer>", f'<div class="footer"><p>{say()}</p></div>', f"<footer><ul>{links(3)}</ul></footer>", "")
     before = top + maybe(0.7, menu) + maybe(0.5, advert, notice) + maybe(0.3, side, form)
+    if rng.random() < BARE_PAGES:
+        return f"<html><head><title>{short()}</title></head><body>{article}</body></html>"
     after = maybe(0.3, comments) + maybe(0.4, side, advert, form) + foot
     return f"<!DOCTYPE html><html><head><title>{short()}</title></head><body>{before}{article}{after}</body></html>"

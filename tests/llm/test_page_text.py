@@ -33,6 +33,25 @@ def test_unseen_layouts(trees):
     assert right > 185
 
 
+def test_short_articles_come_out_whole(trees):
+    rng, wrong = random.Random(16), []
+    title, lines = "<h1>Alpha beta</h1>", [["Gamma delta."], ["Gamma delta epsilon zeta eta theta iota kappa alpha."], ["Beta", "Gamma delta eta."]]
+    around = [
+        ("", ""),
+        ('<nav><ul><li><a href="/">Home</a><li><a href="/a">About</a></ul></nav>', "<footer>&copy; Site</footer>"),
+        (f"<header><p>Site</p></header><div class=\"cookie\"><p>{sentences(rng, 1)[0]}</p></div>", f"<aside><p>{sentences(rng, 1)[0]}</p></aside>"),
+    ]
+    for before, after in around:
+        for parts in lines:
+            for head in ("", title):
+                inner = head + "".join(f"<p>{p}</p>" for p in parts)
+                tree = PageTree(f"<html><head><title>T</title></head><body>{before}<article>{inner}</article>{after}</body></html>")
+                want = "\n".join((["Alpha beta"] if head else []) + parts)
+                if (got := tree.text_of(trees.log_odds(tree.features()))) != want:
+                    wrong.append((before, want, got))
+    assert not wrong
+
+
 def test_a_page_with_everything_around_the_article(spark, trees):
     page = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style></head><body>
     <header><p>Site</p></header><nav><ul><li><a href="/">Home</a><li><a href="/a">About us</a></ul></nav>
