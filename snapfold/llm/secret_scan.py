@@ -26,17 +26,26 @@ KINDS = ["assign", "access", "hex"]
 @dataclass(frozen=True)
 class CharacterClass:
     """Characters that a random string may be made of, and the entropy in bits
-    a character from which a window counts as random."""
+    a character from which a window counts as random.
+
+    ``form`` is what a string of the class looks like.  Where words joined to
+    numbers reach the limit too, it asks for several separate digits.
+    """
 
     symbols: str
     limit: float
+    form: str = "."
 
 
-#: Window and least length of a candidate.  Of random strings, one in a hundred
-#: windows has less than the limit; words joined to numbers stay below it.
+#: Window and least length of a candidate.  Of random strings of 32 characters,
+#: at most one in twenty stays below the limit of its class.
 WINDOW = 24
-HEXADECIMAL = CharacterClass("0123456789abcdef", 3.2)
-ALPHANUMERIC = CharacterClass("0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ+/_=-", 4.05)
+_DIGITS, _LETTERS = "0123456789", "abcdefghijklmnopqrstuvwxyz"
+HEXADECIMAL = CharacterClass(_DIGITS + "abcdef", 3.2, "^[0-9a-fA-F]+$")
+LOWER_CASE = CharacterClass(_DIGITS + _LETTERS, 3.75, "^(?=(?:[a-z]*[0-9]+[a-z]+){3})[0-9a-z]+$")
+UPPER_CASE = CharacterClass(_DIGITS + _LETTERS.upper(), 3.65, "^(?=(?:[A-Z]*[0-9]+[A-Z]+){2})[0-9A-Z]+$")
+ALPHANUMERIC = CharacterClass(_DIGITS + _LETTERS + _LETTERS.upper() + "+/_=-", 4.05)
+
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{24,}"
 
 #: Parts of strings that are no secrets: placeholders and plain sequences.
@@ -100,15 +109,18 @@ def random_strings(text: Column) -> Column:
         matches(text, CANDIDATE, CONTEXT_CHARS),
         lambda s: s["found"].rlike("[0-9]")
         & s["found"].rlike("[A-Za-z]")
-        & ~s["found"].rlike(HARMLESS)
         & ~s["before"].rlike(HARMLESS_BEFORE),
     )
 
     def looks_random(s: Column) -> Column:
-        string = s["found"]
-        hexadecimal = peak_entropy(F.lower(string), HEXADECIMAL) >= HEXADECIMAL.limit
-        return F.when(string.rlike("^[0-9a-fA-F]+$"), hexadecimal).otherwise(
-            peak_entropy(string, ALPHANUMERIC) >= ALPHANUMERIC.limit
+        # a harmless part clears what it is joined to, not the rest of a path or address
+        string = F.array_join(F.filter(F.split(s["found"], "[/=]"), lambda part: ~part.rlike(HARMLESS)), "/")
+        random = lambda kind, of: peak_entropy(of, kind) >= kind.limit
+        return (
+            F.when(string.rlike(HEXADECIMAL.form), random(HEXADECIMAL, F.lower(string)))
+            .when(string.rlike(LOWER_CASE.form), random(LOWER_CASE, string))
+            .when(string.rlike(UPPER_CASE.form), random(UPPER_CASE, string))
+            .otherwise(random(ALPHANUMERIC, string))
         )
 
     return F.filter(candidates, looks_random)
