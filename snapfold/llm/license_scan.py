@@ -4,7 +4,9 @@ Every run of three words of every text is joined, by its hash, to the places
 where known licence texts have it.  Matches of one copy of a licence lie on one
 diagonal, the difference of the two places; a word more or less moves the rest
 to a neighbouring one.  Votes are counted by diagonal, neighbours are merged,
-and a span counts if it has enough of the licence's words.
+and a span counts if it has enough of the licence's words.  Notices of related
+licences share most of their words, so of those that start together only the
+best match counts.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from snapfold.llm.license_texts import PHRASES, TEXTS
-from snapfold.llm.text import ascii_lower
+from snapfold.llm.text import words_of
 from snapfold.operators.joins import broadcast_if_bounded
 
 GRAM = 3
@@ -26,12 +28,6 @@ COVERAGE = 0.6
 _PLACES = "array<struct<label:string,phrase:boolean,first_word:int,last_word:int,score:double>>"
 
 
-def words_of(text: Column) -> Column:
-    """Words of ASCII letters and digits and of all that is not ASCII, A-Z lower-cased."""
-    pieces = F.split(ascii_lower(F.coalesce(text, F.lit(""))), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", -1)
-    return F.filter(pieces, lambda w: w != "")
-
-
 def _grams(words: Column) -> Column:
     """(at, gram): the hash of each run of GRAM words with its place, from 0."""
     # the outer lambda keeps the words from being worked out for every place
@@ -59,8 +55,10 @@ def find_licenses(spark: SparkSession, docs: DataFrame, carry: list[str] | None
     Returns the columns in ``carry`` (by default all; one called ``name`` is
     replaced) and struct column ``name``: n_words, and places, an array of
     (label, phrase, first_word, last_word, score) with words counted from 0 and
-    the score the share of the licence's runs that were found.  A null text has
-    no words.
+    the score the share of the licence's runs that were found.  Of notices that
+    start within NEIGHBOURS words of each other, those with the highest score
+    are listed; phrases always are.  A null text has no words, and repeated rows
+    get equal results.  Long texts are spread over tasks by their runs of words.
     """
     carry = [c for c in (docs.columns if carry is None else carry) if c != name]
     key = F.xxhash64("doc_id", "text")  # rows that share it are equal, and so are their places
@@ -84,9 +82,13 @@ def find_licenses(spark: SparkSession, docs: DataFrame, carry: list[str] | None
         .withColumn("score", F.col("found") / F.col("all"))
         .where(F.col("score") >= F.when(F.col("phrase"), 1.0).otherwise(COVERAGE))
     )
+    together = Window.partitionBy("_key").orderBy("first_word").rangeBetween(-NEIGHBOURS, NEIGHBOURS)
+    best = F.max(F.when(~F.col("phrase"), F.col("score"))).over(together)
+    copies = copies.withColumn("best", best).where("phrase OR score = best")
     place = F.struct("label", "phrase", "first_word", "last_word", "score")
     places = copies.groupBy("_key").agg(F.array_sort(F.collect_list(place)).alias("_places"))
-    sized = docs.select(*[F.col(f"`{c}`") for c in carry], key.alias("_key"), F.size(words_of(F.col("text"))).alias("_n"))
+    doc = F.struct(*[F.col(f"`{c}`") for c in carry])
+    sized = docs.select(doc.alias("doc"), key.alias("_key"), F.size(words_of(F.col("text"))).alias("_n"))
     found = F.struct(F.col("_n").alias("n_words"), F.coalesce("_places", F.array().cast(_PLACES)).alias("places"))
     joined = sized.join(broadcast_if_bounded(places), "_key", "left")
-    return joined.select(*[F.col(f"`{c}`") for c in carry], found.alias(name))
+    return joined.select("doc.*", found.alias(name))

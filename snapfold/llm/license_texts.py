@@ -28,4 +28,36 @@ TEXTS = [
         This program is free software: you can redistribute it and/or modify it under the terms of the
         GNU General Public License as published by the Free Software Foundation"""),
     ("gpl", "This work is licensed under the GNU General Public License"),
+    ("lgpl", """
+        This library is free software: you can redistribute it and/or modify it under the terms of the
+        GNU Lesser General Public License as published by the Free Software Foundation"""),
+    ("agpl", """
+        This program is free software: you can redistribute it and/or modify it under the terms of the
+        GNU Affero General Public License as published by the Free Software Foundation"""),
+    ("mpl-2", """
+        This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy
+        of the MPL was not distributed with this file, You can obtain one at"""),
+    ("epl-2", """
+        This program and the accompanying materials are made available under the terms of the Eclipse
+        Public License 2.0 which is available at"""),
+    ("isc", """
+        Permission to use, copy, modify, and/or distribute this software for any purpose with or
+        without fee is hereby granted, provided that the above copyright notice and this permission
+        notice appear in all copies"""),
+    ("zlib", """
+        Permission is granted to anyone to use this software for any purpose, including commercial
+        applications, and to alter it and redistribute it freely, subject to the following
+        restrictions"""),
+    ("boost", """
+        Permission is hereby granted, free of charge, to any person or organization obtaining a copy of
+        the software and accompanying documentation covered by this license"""),
+    ("unlicense", """
+        This is free and unencumbered software released into the public domain. Anyone is free to copy,
+        modify, publish, use, compile, sell, or distribute this software"""),
+    ("cc0", """
+        To the extent possible under law, the author has waived all copyright and related or
+        neighboring rights to this work"""),
+    ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
+    ("cc-by-sa", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
+    ("cc-by-nc", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
 ]

@@ -69,9 +69,9 @@ def mix_sources(docs: DataFrame, targets: DataFrame | None = None, budget: float
 
     Returns the columns of ``docs`` and ``copy``, from 1 on (an existing column
     of that name is replaced).  Rows that are equal in doc_id and text are drawn
-    alike.  See repetition_rates for ``targets`` and ``budget``.
+    alike.  Texts of any length pass as they are; an empty table gives an empty
+    mixture.  See repetition_rates for ``targets`` and ``budget``.
     """
-    columns = [c for c in docs.columns if c != "copy"]
     parts = F.greatest(F.lit(1), F.ceil(F.col("rate") / MAX_PART)).cast("int")
     rates = repetition_rates(docs, targets, budget).select(
         F.col("source").alias("_source"), parts.alias("_parts"), _distribution(F.col("rate") / parts).alias("_below")
@@ -82,10 +82,12 @@ def mix_sources(docs: DataFrame, targets: DataFrame | None = None, budget: float
         F.lit(0),
         lambda n, part: n + F.size(F.filter("_below", lambda below: below <= _uniform(F.col("_key"), part, F.lit(seed)))),
     )
-    keyed = docs.join(rates, F.col("source").eqNullSafe(F.col("_source"))).withColumn("_key", F.xxhash64("doc_id", "text"))
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "copy"])
+    rows = docs.select(row.alias("doc"), F.xxhash64("doc_id", "text").alias("_key"))
+    keyed = rows.join(rates, F.col("doc.source").eqNullSafe(F.col("_source")))
     copies = (
         keyed.withColumn("_copies", drawn).where("_copies > 0")
         .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
         .withColumn("_order", F.xxhash64("_key", "copy", F.lit(seed), F.lit("order")))
     )
-    return copies.repartition("_order").sortWithinPartitions("_order").select(*[F.col(f"`{c}`") for c in columns], "copy")
+    return copies.repartition("_order").sortWithinPartitions("_order").select("doc.*", "copy")

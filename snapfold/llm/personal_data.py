@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapfold.llm.text import cut_spans, matches
+from snapfold.llm.text import cut_spans, free_name, matches
 from snapfold.operators.joins import broadcast_if_bounded
 from snapfold.work import WorkTables
 
@@ -154,8 +154,9 @@ def redact_identifiers(spark: SparkSession, docs: DataFrame, instead: str = "[re
     Texts without any stay as they are, null texts null.  Column n_chars, where
     there is one, follows the text.
     """
-    found = find_identifiers(spark, docs, name="_personal")
-    spans = F.concat(*[F.col(f"_personal.{k}") for k in [*KINDS, "context"]])
+    name = free_name(docs, "personal")
+    found = find_identifiers(spark, docs, name=name)
+    spans = F.concat(*[F.col(name)[k] for k in [*KINDS, "context"]])
     out = found.withColumn("text", cut_spans(F.col("text"), spans, instead))
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))

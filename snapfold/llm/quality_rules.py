@@ -40,6 +40,10 @@ STATISTICS = {
 }
 #: Share of a group's documents that its estimate is fitted to.
 CORE_SHARE = 0.75
+#: The nearest documents vary less than all do.  This brings their covariance up to that of
+#: a normal distribution with six statistics: 0.75 over the share that a chi-square
+#: distribution with eight degrees of freedom has below the 0.75 quantile of one with six.
+CORE_SCALE = 1.361
 #: Squared distance beyond which a document is rejected.  Of the chi-square
 #: distribution with six degrees of freedom, 3 in a million lie beyond it.
 CUT = 35.5
@@ -151,7 +155,7 @@ def _shared(sums: DataFrame) -> Shared | None:
     ).first()
     if not total.n:
         return None
-    within = np.array(total.within).reshape(p, p) / max(total.n - total.groups, 1)
+    within = CORE_SCALE * np.array(total.within).reshape(p, p) / max(total.n - total.groups, 1)
     return Shared(np.array(total["first"]) / total.n, within)
 
 
@@ -167,7 +171,7 @@ def _solve(sums: DataFrame, shared: Shared | None) -> DataFrame:
             n = group["n"].to_numpy(float)[:, None]
             first = np.stack(group["first"].to_list())
             second = np.stack(group["second"].to_list()).reshape(-1, p, p)
-            scatter = second - first[:, :, None] * first[:, None, :] / n[:, :, None]
+            scatter = CORE_SCALE * (second - first[:, :, None] * first[:, None, :] / n[:, :, None])
             cov = (scatter + SHARED_SPREAD * shared.spread) / (n[:, :, None] - 1 + SHARED_SPREAD)
             cov = (cov + cov.transpose(0, 2, 1)) / 2 + floors
             centre = (first + SHARED_CENTRE * shared.centre) / (n + SHARED_CENTRE)
@@ -216,7 +220,7 @@ def robust_estimates(spark: SparkSession, stats: DataFrame) -> tuple[DataFrame,
     return work.store(estimate, "estimate"), shared
 
 
-def with_distance(counted: DataFrame, estimates: DataFrame, shared: Shared | None, name: str = "rules") -> DataFrame:
+def with_distance(counted: DataFrame, estimates: DataFrame, shared: Shared | None) -> DataFrame:
     """Add ``_distance``: how far each document is from its group's estimate.
 
     A group of which no document passed the fixed rules has none, and is held
@@ -230,7 +234,7 @@ def with_distance(counted: DataFrame, estimates: DataFrame, shared: Shared | Non
     matched = counted.join(own, F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source")), "left")
     inverse = np.linalg.inv(shared.spread + np.diag(np.array(list(STATISTICS.values())) ** 2)).ravel()
     use = F.coalesce("_own", F.struct(F.lit(shared.centre.tolist()).alias("centre"), F.lit(inverse.tolist()).alias("inverse")))
-    return matched.withColumn("_distance", _distance(F.col(name)["x"], use["centre"], use["inverse"])).drop("_lang", "_source", "_own")
+    return matched.withColumn("_distance", _distance(F.col("rules.x"), use["centre"], use["inverse"])).drop("_lang", "_source", "_own")
 
 
 def judge_documents(spark: SparkSession, docs: DataFrame, carry: list[str] | None = None, name: str = "rules") -> DataFrame:
@@ -243,14 +247,15 @@ def judge_documents(spark: SparkSession, docs: DataFrame, carry: list[str] | Non
     all stay or all go.
     """
     carry = [c for c in (docs.columns if carry is None else carry) if c != name]
-    needed = [*carry, *[c for c in ("lang", "source") if c not in carry]]
+    nested = docs.select(F.struct(*[F.col(f"`{c}`") for c in carry]).alias("doc"), "lang", "source", "text")
     work = WorkTables(spark, "quality-rules")
-    counted = work.store(with_counts(docs, needed, name), "counted")
-    passed = counted.where(~base_failed(F.col(name))).select("lang", "source", F.col(f"`{name}`.x").alias("x"))
-    judged = with_distance(counted, *robust_estimates(spark, passed), name)
-    failed, rules = base_failed(F.col(name)), F.col(name)
+    counted = work.store(with_counts(nested, ["doc", "lang", "source"]), "counted")
+    rules = F.col("rules")
+    failed = base_failed(rules)
+    passed = counted.where(~failed).select("lang", "source", "rules.x")
+    judged = with_distance(counted, *robust_estimates(spark, passed))
     verdict = F.struct(
         *[rules[c].alias(c) for c in COUNTS], failed.alias("base_failed"), F.col("_distance").alias("distance"),
         (~failed & (F.col("_distance") <= CUT)).alias("kept"),
     )
-    return judged.select(*[F.col(f"`{c}`") for c in carry], verdict.alias(name))
+    return judged.select("doc.*", verdict.alias(name))

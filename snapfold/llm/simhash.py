@@ -174,10 +174,11 @@ def keep_first_of_groups(
         F.coalesce(F.col("doc_id").cast("bigint"), F.lit(0).cast("bigint")).alias("id"),
         F.monotonically_increasing_id().alias("row"),
     )
-    rows = work.store(_with_print(docs, shingle).withColumn("_rank", rank), "rows")
+    nested = docs.select(F.struct("*").alias("doc"), "doc_id", "text")
+    rows = work.store(_with_print(nested, shingle, ["doc", "doc_id"]).select("doc", "_print", rank.alias("_rank")), "rows")
     groups = near_duplicate_groups(
         spark, rows.select(F.col("_rank").alias("doc_id"), F.col("_print.value").alias("fingerprint")), distance
     )
     copies = broadcast_if_bounded(groups.where("doc_id <> component_id").select(F.col("doc_id.row").alias("_row")))
     kept = rows.join(copies, F.col("_rank.row") == F.col("_row"), "left_anti")
-    return kept.select(*[F.col(f"`{c}`") for c in docs.columns])
+    return kept.select("doc.*")

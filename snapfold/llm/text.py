@@ -33,6 +33,20 @@ def ascii_lower(text: Column) -> Column:
     return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, UPPER, UPPER.lower()))
 
 
+def words_of(text: Column) -> Column:
+    """Words of ASCII letters and digits and of all that is not ASCII, A-Z lower-cased."""
+    pieces = F.split(ascii_lower(F.coalesce(text, F.lit(""))), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", -1)
+    return F.filter(pieces, lambda w: w != "")
+
+
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``docs`` has it."""
+    taken = {c.lower() for c in docs.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 #: Elements that are summed, or cut from a text, together; keeps long arrays linear.
 _BLOCK = 128
 

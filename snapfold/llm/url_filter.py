@@ -33,6 +33,8 @@ FEATURES = ["length", "host_length", "depth", "digits", "entropy", "parameters",
 MAX_TRAINING = 50_000
 TREES = 20
 DEPTH = 4
+#: Parts that labelled hosts are dealt into; an ending's share comes from the other parts.
+FOLDS = 5
 #: Labelled addresses that the overall share counts for in an ending's share.
 PRIOR = 20.0
 
@@ -81,12 +83,38 @@ def _written(url: Column, host: Column, path: Column) -> dict[str, Column]:
     }
 
 
-def with_features(urls: DataFrame, endings: DataFrame, blocked: float) -> DataFrame:
-    """Add the columns of FEATURES; ``endings`` has (ending, blocked_share)."""
+def _fold(host: Column) -> Column:
+    return F.pmod(F.xxhash64(host), F.lit(FOLDS)).cast("int")
+
+
+def ending_shares(labelled: DataFrame, blocked: float) -> DataFrame:
+    """(ending, fold, blocked_share): how much of each ending is blocked outside each fold.
+
+    Fold -1 leaves nothing out, for addresses whose label is not known.
+    """
+    host = host_of(F.col("url"))
+    parts = labelled.groupBy(_ending(host).alias("ending"), _fold(host).alias("fold")).agg(
+        F.sum("label").alias("bad"), F.count(F.lit(1)).alias("n")
+    )
+    part = F.struct("fold", "bad", "n")
+    endings = parts.groupBy("ending").agg(F.sum("bad").alias("bad"), F.sum("n").alias("n"), F.collect_list(part).alias("parts"))
+    nothing = F.struct(F.lit(-1).alias("fold"), F.lit(0.0).alias("bad"), F.lit(0).cast("bigint").alias("n"))
+    out = endings.select("ending", "bad", "n", F.explode(F.concat("parts", F.array(nothing))).alias("out"))
+    share = (F.col("bad") - F.col("out.bad") + PRIOR * blocked) / (F.col("n") - F.col("out.n") + PRIOR)
+    return out.select("ending", "out.fold", share.alias("blocked_share"))
+
+
+def with_features(urls: DataFrame, endings: DataFrame, blocked: float, known: bool = False) -> DataFrame:
+    """Add the columns of FEATURES; ``endings`` comes from ending_shares.
+
+    With ``known``, the addresses are labelled ones, and their own labels have
+    no part in the share of their ending.
+    """
     url = F.coalesce("url", F.lit(""))
     numbers = {k: c.cast("double").alias(k) for k, c in _written(url, host_of(url), path_of(url)).items()}
-    out = urls.select("*", *numbers.values(), _ending(host_of(url)).alias("ending"))
-    return out.join(endings, "ending", "left").fillna(blocked, ["blocked_share"])
+    fold = _fold(host_of(url)) if known else F.lit(-1)
+    out = urls.select("*", *numbers.values(), _ending(host_of(url)).alias("ending"), fold.alias("fold"))
+    return out.join(endings, ["ending", "fold"], "left").fillna(blocked, ["blocked_share"])
 
 
 def label_by_host(urls: DataFrame) -> DataFrame:
@@ -102,7 +130,8 @@ def judge_urls(spark: SparkSession, pages: DataFrame, labelled: DataFrame, id_co
     (``id_column``, host, path, rule, verdict, score); rule is null where none
     fits, and score is the learnt probability that the address should be
     blocked.  Null addresses and those without ``://`` have an empty host and
-    path.  If all labels agree, the learnt verdict is that label; without any
+    path.  Rows are judged one by one, so repeated rows get equal verdicts,
+    however long their address.  If all labels agree, the learnt verdict is that label; without any
     labels it is allow.
     """
     work = WorkTables(spark, "url-filter")
@@ -110,13 +139,12 @@ def judge_urls(spark: SparkSession, pages: DataFrame, labelled: DataFrame, id_co
     labelled = work.store(labelled.select("url", "label"), "labelled")
     rows, blocked = labelled.agg(F.count(F.lit(1)), F.avg("label")).first()
     blocked = blocked or 0.0
-    share = (F.sum("label") + PRIOR * blocked) / (F.count(F.lit(1)) + PRIOR)
-    endings = broadcast_if_bounded(labelled.groupBy(_ending(host_of(F.col("url"))).alias("ending")).agg(share.alias("blocked_share")))
+    endings = broadcast_if_bounded(ending_shares(labelled, blocked))
     described = with_features(pages, endings, blocked)
     if 0 < blocked < 1:
         taken = F.pmod(F.xxhash64("url"), F.lit(1 << 20)) < (1 << 20) * min(1.0, MAX_TRAINING / rows)
         vectors = VectorAssembler(inputCols=FEATURES, outputCol="features")
-        training = work.store(with_features(labelled.where(taken), endings, blocked).select("label", *FEATURES), "training")
+        training = work.store(with_features(labelled.where(taken), endings, blocked, known=True).select("label", *FEATURES), "training")
         trees = GBTClassifier(labelCol="label", maxIter=TREES, maxDepth=DEPTH, seed=1).fit(vectors.transform(training))
         described = trees.transform(vectors.transform(described))
         score = vector_to_array("probability")[1]

@@ -57,7 +57,7 @@ def test_passages_match_a_plain_scan(spark, documents):
     docs, items = made_up()
     bench = spark.createDataFrame(items, ITEMS)
     want = {i: slow_search(t, items) for i, t in enumerate(docs)}
-    for options in ({}, {"block_bytes": 30, "shard_words": 50}):
+    for options in ({}, {"block_words": 20, "shard_words": 50}):
         found = decontaminate.find_passages(documents(enumerate(docs)), bench, **options).collect()
         got = {r.doc_id: (r.passages.n_words, r.passages.n_hit, r.passages["items"]) for r in found}
         assert got == want
@@ -78,6 +78,16 @@ def test_removal_leaves_clean_text_alone(spark, documents):
     )
 
 
+def test_long_items_are_searched_whole(spark, documents, monkeypatch):
+    monkeypatch.setattr(decontaminate, "PART_WINDOWS", 7)
+    words = [f"w{i}" for i in range(100)]
+    bench = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(words[30:45]))], ITEMS)
+    docs = documents([(i, " ".join(["x", *words[i : i + 10], "y"])) for i in range(91)] + [(91, " ".join(words[3:12]))])
+    found = {r.doc_id: r.passages for r in decontaminate.find_passages(docs, bench, block_words=40).collect()}
+    assert all(found[i].n_hit == 10 and found[i]["items"] == (["1", "2"] if 30 <= i <= 35 else ["1"]) for i in range(91))
+    assert found[91].n_hit == 0
+
+
 def test_empty_tables_and_clashing_columns(spark, documents):
     none = spark.createDataFrame([], ITEMS)
     docs = documents([(1, "a b")])
@@ -85,3 +95,4 @@ def test_empty_tables_and_clashing_columns(spark, documents):
     clash = docs.selectExpr("*", "'x' AS passages", "'y' AS items")
     row = decontaminate.find_passages(clash, none).first()
     assert (row.passages.n_words, row.passages.n_hit, row["items"]) == (2, 0, "y")
+    assert decontaminate.remove_passages(clash, none).first() == clash.first()

@@ -38,3 +38,23 @@ def test_changed_licence_text(spark, documents):
     assert [(p.label, p.first_word) for p in found[1]] == [("mit", 1)] and 0.8 < found[1][0].score < 1
     assert found[2] == found[3] == []
     assert license_scan.find_licenses(spark, documents([])).count() == 0
+
+
+#: Notices as they stand in source files, with the label each should get.
+NOTICES = {
+    "agpl": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3",
+    "lgpl": "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1",
+    "gpl": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2",
+    "mpl-2": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
+    "isc": "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    "cc-by": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+    "cc-by-sa": "This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 International License.",
+}
+
+
+def test_related_licences_get_their_own_labels(spark, documents):
+    rows = [(i, f"/* Copyright someone. {text} */ int main") for i, text in enumerate(NOTICES.values())]
+    rows.append((100, " and ".join(NOTICES.values())))
+    found = {r.doc_id: [p.label for p in r.licenses.places] for r in license_scan.find_licenses(spark, documents(rows)).collect()}
+    assert [found[i] for i in range(len(NOTICES))] == [[label] for label in NOTICES]
+    assert sorted(found[100]) == sorted(NOTICES)

@@ -39,3 +39,15 @@ def test_learnt_verdicts_on_new_hosts(spark):
     rows = url_filter.judge_urls(spark, pages, labelled).collect()
     assert len(rows) == 201
     assert sum((r.verdict == "block") == (r.page_id % 2 == 1) for r in rows if r.page_id < 1000) > 190
+
+
+def test_own_labels_have_no_part_in_an_endings_share(spark):
+    urls = [(f"http://h{i}.example.com/", float(i % 2)) for i in range(40)]
+    changed = [(u, 1 - label if i == 7 else label) for i, (u, label) in enumerate(urls)]
+    shares = []
+    for rows in (urls, changed):
+        labelled = spark.createDataFrame(rows, "url string, label double")
+        described = url_filter.with_features(labelled, url_filter.ending_shares(labelled, 0.5), 0.5, known=True)
+        shares.append({r.url: r.blocked_share for r in described.collect()})
+    assert shares[0][urls[7][0]] == shares[1][urls[7][0]]
+    assert shares[0] != shares[1]
