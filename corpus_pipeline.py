@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 
 from snapfold.llm import decontaminate, mixing, personal_data, quality_rules, simhash
 from snapfold.llm.queries import table
+from snapfold.llm.text import free_name
 from snapfold.work import WorkTables
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the documents that the quality rules accept."""
-    judged = quality_rules.judge_documents(spark, docs, name="_rules")
-    return judged.where("_rules.kept").select(*[F.col(f"`{c}`") for c in docs.columns])
+    name = free_name(docs, "rules")
+    judged = quality_rules.judge_documents(spark, docs, name=name)
+    return judged.where(F.col(name)["kept"]).select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
