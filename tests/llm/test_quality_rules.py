@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from snapfold.llm import quality_rules
 
 
@@ -61,3 +63,13 @@ def test_no_rows_and_nulls_everywhere(spark, documents):
     assert quality_rules.judge_documents(spark, documents([])).count() == 0
     docs = documents([(None, None), (None, None)], lang=None, source=None)
     assert [r.rules.kept for r in quality_rules.judge_documents(spark, docs).collect()] == [False, False]
+
+
+def test_distances_of_normal_statistics_follow_their_distribution(spark):
+    columns = [F.randn(i) * (5 + i) + i for i in range(6)]
+    stats = spark.range(20_000).select(F.lit("en").alias("lang"), F.lit("s").alias("source"), F.array(*columns).alias("x"))
+    counted = stats.withColumn("rules", F.struct("x"))
+    away = quality_rules.with_distance(counted, *quality_rules.robust_estimates(spark, stats))
+    half, most = away.agg(F.percentile("_distance", F.array(F.lit(0.5), F.lit(0.99)))).first()[0]
+    # the quantiles of a chi-square distribution with six degrees of freedom
+    assert abs(half / 5.35 - 1) < 0.05 and abs(most / 16.8 - 1) < 0.07
