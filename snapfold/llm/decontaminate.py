@@ -176,21 +176,22 @@ def _judge(blocks: list[str], size: int, shard_words: int):
         n_words = np.zeros(len(texts), np.int64)
         hits: dict[int, np.ndarray] = {}
         items: dict[int, set[str]] = {}
-        shard: list[bytes] = []
-        first = 0
+        shard: list[pa.Array] = []
+        first = used = 0
         for i, text in enumerate(texts):
             words = (text or b"").translate(LOWER_WORD_BYTES).split()
             n_words[i] = len(words)
-            shard += words
-            shard.append(b"")
-            if len(shard) >= shard_words or i == len(texts) - 1:
+            words.append(b"")
+            shard.append(pa.array(words, pa.binary()))
+            used += len(words)
+            if used >= shard_words or i == len(texts) - 1:
                 doc_start = np.concatenate(([0], np.cumsum(n_words[first : i + 1] + 1)))
-                tokens = pa.array(shard, pa.binary())
+                tokens = pa.concat_arrays(shard)
                 for block in blocks:
                     for d, hit, found in _search_shard(tokens, doc_start, _read_block(block, size)):
                         hits[first + d] = hits[first + d] | hit if first + d in hits else hit
                         items.setdefault(first + d, set()).update(found)
-                shard, first = [], i + 1
+                shard, first, used = [], i + 1, 0
         return pa.StructArray.from_arrays(
             [
                 pa.array(n_words),
