@@ -225,14 +225,21 @@ def snapshot_date_completeness(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def namesake_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = staging(spark, tables_dir)
-    full = F.struct(*STAGING_COLUMNS)
+    """Titles carried by several rows of a day.
+
+    Equal rows are counted first, then those of each publish date, so that every
+    step groups by plain columns and holds each distinct row once.
+    """
+    full_rows = staging(spark, tables_dir).groupBy(*STAGING_COLUMNS).agg(F.count(F.lit(1)).alias("rows"))
+    published = full_rows.groupBy("title", "extraction_date", "publish_date").agg(
+        F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")
+    )
     return (
-        rows.groupBy("title", "extraction_date")
+        published.groupBy("title", "extraction_date")
         .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count_distinct("publish_date").alias("distinct_publish"),
-            F.count_distinct(full).alias("distinct_rows"),
+            F.sum("rows").alias("rows"),
+            F.count("publish_date").alias("distinct_publish"),
+            F.sum("distinct_rows").alias("distinct_rows"),
         )
         .where(F.col("rows") > 1)
         .select(
