@@ -81,7 +81,7 @@ class NightlyLoad:
         today = H.dedup_titles(read_staging_date(self.spark, self.staging_path, day))
         run = H.daily_merge(today, previous, day, self.rules)
         written = Observation()
-        write_history(run.observe(written, F.count(F.lit(1)).alias("rows")), self.history_path, many_runs=False)
+        write_history(run.observe(written, F.count(F.lit(1)).alias("rows")), self.history_path)
         self.journal.note(day, load, "merged", written.get["rows"])
 
     def unfinished(self) -> dict[_dt.date, str]:

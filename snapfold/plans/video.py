@@ -391,17 +391,35 @@ def history_rows(spark: SparkSession, tables_dir: str, rules: TitleRules = DEFAU
     return H.fold_history(deduped(spark, tables_dir), rules, dates=_dates(spark, tables_dir))
 
 
-def write_history(history: DataFrame, path: str, many_runs: bool = True) -> None:
+#: How a history table is stored.  A list's counts change little from day to day, so
+#: without dictionaries the second Parquet version keeps their differences in a few
+#: bits.  Row groups are small, since a task that writes many runs has one open for each.
+HISTORY_FILES = {
+    "parquet.writer.version": "PARQUET_2_0",
+    "parquet.enable.dictionary": "false",
+    "parquet.block.size": 8 << 20,
+    "compression": "zstd",
+}
+
+#: Runs that one task of a history write keeps open at once.
+OPEN_RUNS = 200
+
+
+def write_history(history: DataFrame, path: str) -> None:
     """Replace the history partitions of the runs present in ``history``.
 
-    For output spanning many runs, the ``rebalance`` hint clusters rows by
-    run so each run is written by few tasks, while adaptive execution splits
-    a run too large for one task.  A single run (a daily merge) is written
-    as it comes out of the merge, with no extra shuffle.
+    Every row holds its title's whole list, so the rows are written by the
+    tasks that built them, with no shuffle.  A task keeps a file open for each
+    run, which saves it from sorting its rows by run; only past ``OPEN_RUNS``
+    runs does it sort what is left.
     """
-    if many_runs:
-        history = history.hint("rebalance", "run_date")
-    overwrite_partitions(history, path, ["run_date"])
+    conf, key = history.sparkSession.conf, "spark.sql.maxConcurrentOutputFileWriters"
+    before = conf.get(key)
+    conf.set(key, OPEN_RUNS)
+    try:
+        overwrite_partitions(history, path, ["run_date"], **HISTORY_FILES)
+    finally:
+        conf.set(key, before)
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
@@ -454,7 +472,7 @@ def run_daily_merge(
     today = deduped_rows.where(F.col("extraction_date") == F.lit(run_date).cast("date"))
     prev = previous_live_rows(spark, history_path, prior_date)
     out = H.daily_merge(today, prev, run_date, rules)
-    write_history(out, history_path, many_runs=False)
+    write_history(out, history_path)
 
 
 def _date_list(dates: DataFrame) -> list:
@@ -479,7 +497,7 @@ def cumulative_daily_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
         prior = dates[-2]
         before_last = F.col("extraction_date") < F.lit(last).cast("date")
         earlier_dates = H.snapshot_dates(numbered.where(before_last).select("extraction_date"))
-        write_history(H.latest_live_rows(d.where(before_last), earlier_dates), path, many_runs=False)
+        write_history(H.latest_live_rows(d.where(before_last), earlier_dates), path)
     run_daily_merge(spark, d, path, last, prior)
     return read_run(spark, path, last)
 
