@@ -14,7 +14,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from snapfold.functions.dates import date_from_file_name, snapshot_file_key
 from snapfold.functions.tags import parse_tags_text as tags_literal_to_list
@@ -47,9 +47,13 @@ def _dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     Every winning capture holds at least one row, so its file's date is a
     staging date; this avoids scanning the rows themselves.
     """
-    winners = S.winning_captures(video_snapshots(spark, tables_dir))
-    days = winners.select(date_from_file_name(F.col("file_name")).alias("extraction_date"))
-    return H.snapshot_dates(days)
+    return H.snapshot_dates(captured_days(video_snapshots(spark, tables_dir)))
+
+
+def captured_days(snapshots: DataFrame) -> DataFrame:
+    """The dates that the staging rows of landed ``snapshots`` have, without reading those rows."""
+    winners = S.winning_captures(snapshots)
+    return winners.select(date_from_file_name(F.col("file_name")).alias("extraction_date"))
 
 
 class EmptySnapshotError(ValueError):
@@ -597,7 +601,7 @@ def late_snapshot_recompute(spark: SparkSession, tables_dir: str, landed_until=N
     early = snaps.where(F.col("landed_at") <= F.lit(landed_until))
     path = new_work_dir(spark, "history-late")
     before = H.dedup_titles(S.staging_rows(early))
-    write_history(H.fold_history(before), path)
+    write_history(H.fold_history(before, dates=H.snapshot_dates(captured_days(early))), path)
     return absorb_late_rows(spark, early, snaps, path)
 
 
@@ -620,21 +624,26 @@ def absorb_late_rows(spark: SparkSession, landed_before: DataFrame, landed_now:
     """Recompute the stored history from the earliest date changed by newly landed rows."""
     first_changed = changed_dates(landed_before, landed_now).agg(F.min("extraction_date")).first()[0]
     if first_changed is not None:
-        recompute_history_from(spark, H.dedup_titles(S.staging_rows(landed_now)), history_path, first_changed)
+        rows = H.dedup_titles(S.staging_rows(landed_now))
+        recompute_history_from(spark, rows, history_path, first_changed, captured_days(landed_now))
     return read_history(spark, history_path)
 
 
-def recompute_history_from(spark: SparkSession, deduped_rows: DataFrame, history_path: str, first_changed) -> None:
-    """Rewrite every run from ``first_changed`` on, seeded by the run before it."""
+def recompute_history_from(
+    spark: SparkSession, deduped_rows: DataFrame, history_path: str, first_changed, days: DataFrame | None = None
+) -> None:
+    """Rewrite every run from ``first_changed`` on, seeded by the run before it.
+
+    ``days`` may pass the ``extraction_date`` values of the rows, repeats
+    included, from where they are cheaper to read than after deduplication.
+    """
     d0 = F.lit(first_changed).cast("date")
-    prior = deduped_rows.where(F.col("extraction_date") < d0).agg(F.max("extraction_date")).first()[0]
+    days = deduped_rows if days is None else days
+    prior = days.where(F.col("extraction_date") < d0).agg(F.max("extraction_date")).first()[0]
     later = deduped_rows.where(F.col("extraction_date") >= d0)
-    if prior is None:
-        fresh = H.fold_history(later)
-    else:
-        seed = previous_live_rows(spark, history_path, prior)
-        fresh = H.fold_history(later, seed=seed, seed_date=prior)
-    write_history(fresh, history_path)
+    dates = H.snapshot_dates(days.where(F.col("extraction_date") >= d0))
+    seed = None if prior is None else previous_live_rows(spark, history_path, prior)
+    write_history(H.fold_history(later, seed=seed, seed_date=prior, dates=dates), history_path)
 
 
 def latest_landed_day(snapshots: DataFrame) -> _dt.date | None:
@@ -646,39 +655,42 @@ def latest_landed_day(snapshots: DataFrame) -> _dt.date | None:
     return first and first.day
 
 
-def history_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """What turns the history ``before`` into ``after``: rows ``added``, ``removed`` and ``changed``."""
-    key = ["run_date", "title", "extraction_date"]
-    old, new = (rows.select(F.struct(*HISTORY_COLUMNS).alias(name)) for rows, name in ((before, "old"), (after, "new")))
+def history_changes(rows: DataFrame, day: _dt.date, rules: TitleRules = DEFAULT_RULES) -> DataFrame:
+    """The history rows that the snapshot of ``day`` ``added``, ``removed`` or ``changed``.
+
+    ``rows`` holds the deduplicated staging rows of every date.  The histories
+    with and without ``day`` are compared by where each list starts and how many
+    records it has: both take them from the same days but for ``day``, so lists
+    that agree in these are equal.  Only the rows that differ get their lists,
+    each a stretch of its title's records.
+    """
+    others = rows.where(F.col("extraction_date") != F.lit(day))
+    key, values = ["run_date", "title", "extraction_date"], ["publish_date", "duration_in_seconds", "run_start", "stats_days"]
+    old, new = (
+        H.history_outline(part, H.snapshot_dates(part))
+        .where(F.col("run_date") >= F.lit(day))
+        .select(F.struct(*key, *values).alias(name))
+        for part, name in ((others, "old"), (rows, "new"))
+    )
     same = [F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")) for c in key]
     change = (
         F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").when(~F.col("old").eqNullSafe(F.col("new")), "changed")
     )
     found = old.join(new, same, "full_outer").select(change.alias("change"), F.coalesce("new", "old").alias("row"))
-    return found.where("change IS NOT NULL").select("change", "row.*")
+    return H.with_lists(found.where("change IS NOT NULL").select("change", "row.*"), rows, rules).select("change", *HISTORY_COLUMNS)
 
 
 def history_change_feed(spark: SparkSession, tables_dir: str, day: _dt.date | None = None) -> DataFrame:
     """The history rows that the late snapshot of ``day`` added, removed or changed.
 
-    Runs before ``day`` are the same with and without it, so both histories go
-    on from the live rows of the run before it.  ``day`` defaults to the one that
-    took longest to land.
+    ``day`` defaults to the one that took longest to land.
     """
     day = day or latest_landed_day(video_snapshots(spark, tables_dir))
     if day is None:
-        return history_changes(*[spark.createDataFrame([], HISTORY)] * 2)
+        return spark.createDataFrame([], StructType([StructField("change", StringType()), *HISTORY.fields]))
     path = f"{new_work_dir(spark, 'late-day')}/rows"
     overwrite_partitions(deduped(spark, tables_dir).where("extraction_date IS NOT NULL"), path, ["extraction_date"])
-    rows = spark.read.schema(STAGING).parquet(path)
-    earlier, later = rows.where(F.col("extraction_date") < F.lit(day)), rows.where(F.col("extraction_date") >= F.lit(day))
-    dates = H.snapshot_dates(earlier)
-    prior = dates.agg(F.max("extraction_date")).first()[0]
-    seed = None if prior is None else H.latest_live_rows(earlier, dates)
-    without, whole = (
-        H.fold_history(part, seed=seed, seed_date=prior) for part in (later.where(F.col("extraction_date") > F.lit(day)), later)
-    )
-    return history_changes(without, whole)
+    return history_changes(spark.read.schema(STAGING).parquet(path), day)
 
 
 def view_growth_forecast(spark: SparkSession, tables_dir: str, horizons: int = 3) -> DataFrame:
