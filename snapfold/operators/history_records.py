@@ -26,11 +26,11 @@ RECORDS = (
 RECORD_COLUMNS = [c.split()[0] for c in RECORDS.split(",")]
 
 
-def _tombstones(ended: DataFrame, run: Column) -> DataFrame:
-    """The records that end the histories ``ended`` (title, started) at ``run``."""
+def _tombstone(started: Column, run: Column) -> list[Column]:
+    """The record that ends, at ``run``, the history of a title since ``started``."""
     types = dict(c.split() for c in RECORDS.split(","))
     values = [F.lit(None).cast(types[c]).alias(c) for c in RECORD_COLUMNS[3:]]
-    return ended.select("title", "started", run.alias("from_run"), *values)
+    return [F.col("title"), started.alias("started"), run.alias("from_run"), *values]
 
 
 def _record(day: Column, started: Column) -> list[Column]:
@@ -47,11 +47,16 @@ def _record(day: Column, started: Column) -> list[Column]:
 
 
 def all_records(deduped: DataFrame, dates: DataFrame) -> DataFrame:
-    """The records of every run, in one pass over the deduplicated staging rows."""
+    """The records of every run, in one pass over the deduplicated staging rows.
+
+    The last row of a run also yields the tombstone that ends its history.
+    """
     placed = H.consecutive_runs(deduped, dates)
-    records = placed.select(*_record(F.col("extraction_date"), F.col("run_start")))
-    ended = placed.where("run_end AND next_date IS NOT NULL").withColumn("started", F.col("run_start"))
-    return records.unionByName(_tombstones(ended, F.col("next_date")))
+    record = F.struct(*_record(F.col("extraction_date"), F.col("run_start")))
+    ended = F.when(
+        F.col("run_end") & F.col("next_date").isNotNull(), F.struct(*_tombstone(F.col("run_start"), F.col("next_date")))
+    )
+    return placed.select(F.inline(F.filter(F.array(record, ended), lambda r: r.isNotNull())))
 
 
 def records_of_run(today: DataFrame, previous: DataFrame, run_date: _dt.date) -> DataFrame:
@@ -66,7 +71,7 @@ def records_of_run(today: DataFrame, previous: DataFrame, run_date: _dt.date) ->
     seen = today.join(known, F.col("title") == F.col("known"), "left")
     added = seen.select(*_record(run, F.coalesce("since", run)))
     gone = live.join(today.select(F.col("title").alias("here")), F.col("title") == F.col("here"), "left_anti")
-    return added.unionByName(_tombstones(gone, run))
+    return added.unionByName(gone.select(*_tombstone(F.col("started"), run)))
 
 
 def with_last_run(records: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from snapfold.operators import history as H
 from snapfold.operators import history_records as R
 from snapfold.operators import snapshots as S
+from snapfold.schemas import STAGING
 from snapfold.session import new_work_dir
 from snapfold.sinks.files import overwrite_partitions
 from snapfold.sources.tables import video_snapshots
@@ -48,7 +49,10 @@ def history_record_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     All runs but the last are stored in one pass, and the last is added to them
     as a nightly load would.
     """
-    rows = H.dedup_titles(S.staging_rows(video_snapshots(spark, tables_dir))).where("extraction_date IS NOT NULL")
+    found = H.dedup_titles(S.staging_rows(video_snapshots(spark, tables_dir))).where("extraction_date IS NOT NULL")
+    path = new_work_dir(spark, "records-rows")
+    overwrite_partitions(found, path, ["extraction_date"])  # deduplicated once for all the steps below
+    rows = spark.read.schema(STAGING).parquet(path)
     last = rows.agg(F.max("extraction_date")).first()[0]
     if last is None:
         return R.with_last_run(spark.createDataFrame([], R.RECORDS)).select(*COLUMNS)
