@@ -82,7 +82,7 @@ class SnapshotLoader:
         overwrite_partitions(rows, self.staging_path, ["extraction_date"])
         if self.with_history:
             staged = spark.read.schema(schemas.STAGING).parquet(self.staging_path)
-            recompute_history_from(spark, H.dedup_titles(staged), self.history_path, changed)
+            recompute_history_from(spark, H.dedup_titles(staged), self.history_path, changed, staged)
 
 
 def start_snapshot_loader(
