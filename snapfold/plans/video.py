@@ -21,7 +21,7 @@ from snapfold.functions.tags import parse_tags_text as tags_literal_to_list
 from snapfold.functions.titles import DEFAULT_RULES, TitleRules, classification_columns
 from snapfold.operators import history as H
 from snapfold.operators import snapshots as S
-from snapfold.schemas import HISTORY, HISTORY_COLUMNS, SNAPSHOT_CSV, STAGING, STAGING_COLUMNS
+from snapfold.schemas import HISTORY, HISTORY_COLUMNS, SNAPSHOT_CSV, STAGING, STAGING_COLUMNS, STORED_HISTORY
 from snapfold.session import new_work_dir
 from snapfold.sinks.files import CSV_READ_OPTIONS, overwrite_partitions, write_csv_per_partition
 from snapfold.sources.files import read_snapshot_directory, with_snapshot_header
@@ -390,78 +390,99 @@ def title_history_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 
-def history_rows(spark: SparkSession, tables_dir: str, rules: TitleRules = DEFAULT_RULES) -> DataFrame:
+def history_rows(
+    spark: SparkSession, tables_dir: str, rules: TitleRules = DEFAULT_RULES, whole_lists: bool = True
+) -> DataFrame:
     """Every run of the history as a lazy plan (nothing written)."""
-    return H.fold_history(deduped(spark, tables_dir), rules, dates=_dates(spark, tables_dir))
+    return H.fold_history(deduped(spark, tables_dir), rules, dates=_dates(spark, tables_dir), whole_lists=whole_lists)
 
 
-#: How a history table is stored.  A list's counts change little from day to day, so
-#: without dictionaries the second Parquet version keeps their differences in a few
-#: bits.  Row groups are small, since a task that writes many runs has one open for each.
-HISTORY_FILES = {
+#: How rows that lie in the order of their titles are stored: the second Parquet version
+#: then keeps of a title, or a count, what differs from the one before.  Row groups are
+#: small, since a task that writes many dates has one open for each.
+SORTED_FILES = {
     "parquet.writer.version": "PARQUET_2_0",
     "parquet.enable.dictionary": "false",
     "parquet.block.size": 8 << 20,
     "compression": "zstd",
 }
 
-#: Runs that one task of a history write keeps open at once.
-OPEN_RUNS = 200
+#: Dates that one task of such a write keeps open at once.
+OPEN_DATES = 200
 
 
-def write_history(history: DataFrame, path: str) -> None:
-    """Replace the history partitions of the runs present in ``history``.
+def _write_dates(rows: DataFrame, path: str, date_column: str) -> None:
+    """Replace the partitions of the dates in ``rows``, written by the tasks that built them.
 
-    Every row holds its title's whole list, so the rows are written by the
-    tasks that built them, with no shuffle.  A task keeps a file open for each
-    run, which saves it from sorting its rows by run; only past ``OPEN_RUNS``
-    runs does it sort what is left.
+    A task keeps a file open for each date, which saves it from sorting its rows
+    by date; only past ``OPEN_DATES`` dates does it sort what is left.
     """
-    conf, key = history.sparkSession.conf, "spark.sql.maxConcurrentOutputFileWriters"
+    conf, key = rows.sparkSession.conf, "spark.sql.maxConcurrentOutputFileWriters"
     before = conf.get(key)
-    conf.set(key, OPEN_RUNS)
+    conf.set(key, OPEN_DATES)
     try:
-        overwrite_partitions(history, path, ["run_date"], **HISTORY_FILES)
+        overwrite_partitions(rows, path, [date_column], **SORTED_FILES)
     finally:
         conf.set(key, before)
 
 
+def write_history(history: DataFrame, path: str) -> None:
+    """Replace the history partitions of the runs present in ``history``.
+
+    The rows hold either what their run added, with ``since``, or whole lists.
+    """
+    if "since" not in history.columns:
+        history = history.withColumn("since", F.lit(None).cast("date"))
+    _write_dates(history, path, "run_date")
+
+
 def read_history(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(HISTORY).parquet(path).select(*HISTORY_COLUMNS)
+    """Every run of a stored history, with whole lists."""
+    return H.with_whole_lists(spark.read.schema(STORED_HISTORY).parquet(path))
 
 
 def cumulative_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fold every snapshot date into the history in one job and store it by run date."""
     path = new_work_dir(spark, "history")
-    write_history(history_rows(spark, tables_dir), path)
+    write_history(history_rows(spark, tables_dir, whole_lists=False), path)
     return read_history(spark, path)
 
 
-def read_run(spark: SparkSession, history_path: str, run_date: _dt.date) -> DataFrame:
-    """One run's stored rows, read from its partition folder alone.
+def _stored_run(spark: SparkSession, history_path: str, run_date: _dt.date) -> DataFrame:
+    """One run's rows as they are stored, read from its partition folder alone.
 
     Opening the single ``run_date=`` folder skips listing every partition of
     a long history.  A run never stored gives an empty table.
     """
-    body = StructType([f for f in HISTORY.fields if f.name != "run_date"])
+    body = StructType([f for f in STORED_HISTORY.fields if f.name != "run_date"])
     folder = f"{history_path.rstrip('/')}/run_date={run_date.isoformat()}"
     try:
         rows = spark.read.schema(body).parquet(folder)
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" not in str(exc):
             raise
-        return spark.createDataFrame([], HISTORY)
-    return rows.withColumn("run_date", F.lit(run_date).cast("date")).select(*HISTORY_COLUMNS)
+        return spark.createDataFrame([], STORED_HISTORY)
+    return rows.withColumn("run_date", F.lit(run_date).cast("date")).select(*STORED_HISTORY.names)
+
+
+def read_run(spark: SparkSession, history_path: str, run_date: _dt.date) -> DataFrame:
+    """One run's history rows, read from the partitions since its oldest list began."""
+    run = _stored_run(spark, history_path, run_date)
+    oldest = run.agg(F.min("since")).first()[0]
+    if oldest is None:
+        return run.select(*HISTORY_COLUMNS)
+    stored = spark.read.schema(STORED_HISTORY).parquet(history_path)
+    return H.run_with_whole_lists(run, stored.where(F.col("run_date").between(F.lit(oldest), F.date_sub(F.lit(run_date), 1))))
 
 
 def previous_live_rows(spark: SparkSession, history_path: str, prior_date: _dt.date) -> DataFrame:
-    """Live rows of the run at ``prior_date``, selected by their extraction date.
+    """Live rows of the run at ``prior_date``, selected by their extraction date, for the next run to continue.
 
     Live rows of a run carry the run's own date as ``extraction_date``, so
-    only that run's partition needs reading.
+    only that run's partition needs reading.  Their lists stay where they are stored.
     """
     d = F.lit(prior_date).cast("date")
-    return read_run(spark, history_path, prior_date).where(F.col("extraction_date") == d)
+    return H.continued(_stored_run(spark, history_path, prior_date).where(F.col("extraction_date") == d))
 
 
 def run_daily_merge(
@@ -512,7 +533,7 @@ def write_insights_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = new_work_dir(spark, "history-reruns")
     staged = f"{path}/_deduped"
     overwrite_partitions(d, staged, ["extraction_date"])
-    d = spark.read.parquet(staged)
+    d = spark.read.schema(STAGING).parquet(staged)
     history_path = f"{path}/history"
     prior = None
     staged_dates = d.select("extraction_date").where(F.col("extraction_date").isNotNull()).distinct()
@@ -643,7 +664,8 @@ def recompute_history_from(
     later = deduped_rows.where(F.col("extraction_date") >= d0)
     dates = H.snapshot_dates(days.where(F.col("extraction_date") >= d0))
     seed = None if prior is None else previous_live_rows(spark, history_path, prior)
-    write_history(H.fold_history(later, seed=seed, seed_date=prior, dates=dates), history_path)
+    runs = H.fold_history(later, seed=seed, seed_date=prior, dates=dates, whole_lists=False)
+    write_history(runs, history_path)
 
 
 def latest_landed_day(snapshots: DataFrame) -> _dt.date | None:

@@ -56,3 +56,29 @@ def test_namesakes_are_counted_without_copies_of_the_rows(spark, tmp_path):
     spark.createDataFrame([], VIDEO_SNAPSHOTS).write.parquet(str(tmp_path / "video_snapshots.parquet"))
     plan = video.namesake_titles(spark, str(tmp_path))._jdf.queryExecution().optimizedPlan().toString()
     assert "Aggregate" in plan and "Expand" not in plan
+
+
+def test_a_stored_run_holds_only_the_records_it_added(spark, rows, tmp_path):
+    whole = Counter(map(repr, H.fold_history(rows).collect()))
+    video.write_history(H.fold_history(rows, whole_lists=False), str(tmp_path / "once"))
+    for day, before in zip(DAYS, [DAYS[0] - dt.timedelta(days=1), *DAYS], strict=False):
+        for _ in range(2):
+            video.run_daily_merge(spark, rows, str(tmp_path / "daily"), day, before)
+    video.recompute_history_from(spark, rows, str(tmp_path / "once"), DAYS[2])
+    for path in (str(tmp_path / "once"), str(tmp_path / "daily")):
+        stored = spark.read.parquet(path)
+        assert stored.where(F.size("video_stats") != 1).isEmpty() and stored.count() == whole.total()
+        assert Counter(map(repr, video.read_history(spark, path).collect())) == whole
+        runs = [r for day in DAYS for r in video.read_run(spark, path, day).collect()]
+        assert Counter(map(repr, runs)) == whole
+
+
+def test_whole_lists_stored_before_are_continued(spark, rows, tmp_path):
+    path, whole = str(tmp_path / "h"), H.fold_history(rows)
+    early = whole.where(F.col("run_date") <= F.lit(DAYS[1])).localCheckpoint()
+    early.write.partitionBy("run_date").parquet(path)
+    video.run_daily_merge(spark, rows, path, DAYS[2], DAYS[1])
+    video.recompute_history_from(spark, rows, path, DAYS[3])
+    assert Counter(map(repr, video.read_history(spark, path).collect())) == Counter(map(repr, whole.collect()))
+    last = video.read_run(spark, path, DAYS[3]).collect()
+    assert Counter(map(repr, last)) == Counter(map(repr, whole.where(F.col("run_date") == F.lit(DAYS[3])).collect()))
