@@ -622,7 +622,7 @@ def late_snapshot_recompute(spark: SparkSession, tables_dir: str, landed_until=N
     early = snaps.where(F.col("landed_at") <= F.lit(landed_until))
     path = new_work_dir(spark, "history-late")
     before = H.dedup_titles(S.staging_rows(early))
-    write_history(H.fold_history(before, dates=H.snapshot_dates(captured_days(early))), path)
+    write_history(H.fold_history(before, dates=H.snapshot_dates(captured_days(early)), whole_lists=False), path)
     return absorb_late_rows(spark, early, snaps, path)
 
 
