@@ -532,7 +532,7 @@ def write_insights_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
     d = deduped(spark, tables_dir)
     path = new_work_dir(spark, "history-reruns")
     staged = f"{path}/_deduped"
-    overwrite_partitions(d, staged, ["extraction_date"])
+    _write_dates(d, staged, "extraction_date")
     d = spark.read.schema(STAGING).parquet(staged)
     history_path = f"{path}/history"
     prior = None
