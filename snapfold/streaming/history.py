@@ -51,12 +51,9 @@ class SnapshotLoader:
         """Keep the accepted rows of a batch; returns the keys of their files."""
         accepted = batch.where(in_capture_window(F.col("captured_at")))
         keyed = accepted.withColumns({"file_key": F.hex(F.xxhash64("file_name")), "batch_id": F.lit(batch_id)})
-        keyed = keyed.persist()
-        try:
-            overwrite_partitions(keyed, self.kept_path, ["file_key", "batch_id"])
-            return [r[0] for r in keyed.select("file_key").distinct().collect()]
-        finally:
-            keyed.unpersist()
+        overwrite_partitions(keyed, self.kept_path, ["file_key", "batch_id"])
+        # Of the landed files this reads two columns again, where a cache would hold whole rows.
+        return [r[0] for r in keyed.select("file_key").distinct().collect()]
 
     def kept_rows(self, spark: SparkSession, file_keys: list[str]) -> DataFrame:
         """All kept rows of some files, read from their folders alone."""
