@@ -23,8 +23,8 @@ from snapfold.functions.titles import DEFAULT_RULES, TitleRules
 from snapfold.operators import history as H
 from snapfold.operators import snapshots as S
 from snapfold.plans.load_journal import LoadJournal
-from snapfold.plans.video import EmptySnapshotError, previous_live_rows, read_history, read_staging_date, write_history
-from snapfold.schemas import STAGING
+from snapfold.plans.video import EmptySnapshotError, previous_live_rows, read_staging_date, write_history
+from snapfold.schemas import STAGING, STORED_HISTORY
 from snapfold.sinks.files import overwrite_partitions
 
 
@@ -134,12 +134,5 @@ def stored_dates(spark: SparkSession, staging_path: str, history_path: str) -> D
     staged = spark.read.schema(STAGING).parquet(staging_path).groupBy("extraction_date").agg(
         F.count(F.lit(1)).alias("staged_rows")
     )
-    record_dates = F.col("video_stats.extraction_date")
-    live = F.col("extraction_date").isNotNull()
-    runs = read_history(spark, history_path).groupBy("run_date").agg(
-        F.count_if(live).alias("live_rows"),
-        F.count_if(~live).alias("tombstones"),
-        F.count_if(live & (F.size(record_dates) == 1)).alias("started"),
-        F.sum(F.size(F.array_compact(record_dates))).cast("bigint").alias("history_records"),
-    )
+    runs = H.records_per_run(spark.read.schema(STORED_HISTORY).parquet(history_path))
     return staged.join(runs, F.col("extraction_date") == F.col("run_date")).drop("run_date")

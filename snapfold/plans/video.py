@@ -465,14 +465,19 @@ def _stored_run(spark: SparkSession, history_path: str, run_date: _dt.date) -> D
     return rows.withColumn("run_date", F.lit(run_date).cast("date")).select(*STORED_HISTORY.names)
 
 
-def read_run(spark: SparkSession, history_path: str, run_date: _dt.date) -> DataFrame:
-    """One run's history rows, read from the partitions since its oldest list began."""
-    run = _stored_run(spark, history_path, run_date)
-    oldest = run.agg(F.min("since")).first()[0]
+def read_runs(spark: SparkSession, history_path: str, first: _dt.date, last: _dt.date) -> DataFrame:
+    """The history rows of the runs from ``first`` to ``last``, read from the partitions since their oldest list began."""
+    stored = spark.read.schema(STORED_HISTORY).parquet(history_path).where(F.col("run_date") <= F.lit(last))
+    runs = stored.where(F.col("run_date") >= F.lit(first))
+    oldest = runs.agg(F.min("since")).first()[0]
     if oldest is None:
-        return run.select(*HISTORY_COLUMNS)
-    stored = spark.read.schema(STORED_HISTORY).parquet(history_path)
-    return H.run_with_whole_lists(run, stored.where(F.col("run_date").between(F.lit(oldest), F.date_sub(F.lit(run_date), 1))))
+        return runs.select(*HISTORY_COLUMNS)
+    return H.runs_with_whole_lists(stored.where(F.col("run_date") >= F.lit(min(oldest, first))), first)
+
+
+def read_run(spark: SparkSession, history_path: str, run_date: _dt.date) -> DataFrame:
+    """One run's history rows."""
+    return read_runs(spark, history_path, run_date, run_date)
 
 
 def previous_live_rows(spark: SparkSession, history_path: str, prior_date: _dt.date) -> DataFrame:

@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from snapfold.operators import history as H
-from snapfold.plans import video
+from snapfold.plans import nightly, video
 from snapfold.schemas import HISTORY_COLUMNS, STAGING, VIDEO_SNAPSHOTS
+from snapfold.sinks.files import overwrite_partitions
 
 DAYS = [dt.date(2025, 1, d) for d in (6, 7, 9, 10)]
 LISTED = {"A": "1111", "B": "1011", "C": "0100", "D": "1101", "E": "1010", None: "1110"}
@@ -82,3 +83,25 @@ def test_whole_lists_stored_before_are_continued(spark, rows, tmp_path):
     assert Counter(map(repr, video.read_history(spark, path).collect())) == Counter(map(repr, whole.collect()))
     last = video.read_run(spark, path, DAYS[3]).collect()
     assert Counter(map(repr, last)) == Counter(map(repr, whole.where(F.col("run_date") == F.lit(DAYS[3])).collect()))
+
+
+@pytest.mark.parametrize("whole_until", [DAYS[0] - dt.timedelta(days=1), DAYS[1]])
+def test_stored_runs_are_counted_without_putting_lists_together(spark, rows, tmp_path, whole_until):
+    staging, path, history = str(tmp_path / "s"), str(tmp_path / "h"), H.fold_history(rows).localCheckpoint()
+    overwrite_partitions(rows, staging, ["extraction_date"])
+    history.where(F.col("run_date") <= F.lit(whole_until)).write.partitionBy("run_date").parquet(path)
+    video.recompute_history_from(spark, rows, path, min(d for d in DAYS if d > whole_until))
+    want = {d: [0, 0, 0, 0] for d in DAYS}
+    for r in history.collect():
+        live, records = r.extraction_date is not None, sum(s.extraction_date is not None for s in r.video_stats)
+        counts = (live, not live, live and records == 1, records)
+        want[r.run_date] = [a + b for a, b in zip(want[r.run_date], counts, strict=True)]
+    found = nightly.stored_dates(spark, staging, path)
+    assert "collect_list" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert {r.extraction_date: list(r)[2:] for r in found.collect()} == want
+
+
+def test_a_fold_moves_nothing_that_follows_from_the_title(rows):
+    plan = H.fold_history(rows, whole_lists=False)._jdf.queryExecution().optimizedPlan().toString()
+    below_windows = plan[plan.rindex("Window [row_number() windowspecdefinition(title") :]
+    assert "guest_name" not in below_windows
