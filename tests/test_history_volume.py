@@ -105,3 +105,11 @@ def test_a_fold_moves_nothing_that_follows_from_the_title(rows):
     plan = H.fold_history(rows, whole_lists=False)._jdf.queryExecution().optimizedPlan().toString()
     below_windows = plan[plan.rindex("Window [row_number() windowspecdefinition(title") :]
     assert "guest_name" not in below_windows
+
+
+def test_the_last_runs_are_read_with_each_list_gathered_once(spark, rows, tmp_path):
+    path, whole = str(tmp_path / "h"), H.fold_history(rows)
+    video.write_history(H.fold_history(rows, whole_lists=False), path)
+    last = video.read_runs(spark, path, DAYS[2], DAYS[3])
+    assert "Window" not in last._jdf.queryExecution().optimizedPlan().toString()
+    assert Counter(map(repr, last.collect())) == Counter(map(repr, whole.where(F.col("run_date") >= F.lit(DAYS[2])).collect()))
